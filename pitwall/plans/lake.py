@@ -28,6 +28,23 @@ from pitwall.sources.feeds import DIMENSION, FEEDS, FeedSpec
 
 DEFAULT_SOURCE = "racing-archive"
 
+# Column types of the presentation tables, partition column last.
+MART_SCHEMAS = {
+    "race_results": (
+        "grid INT, fastest_lap_time STRING, race_time STRING, laps INT, points DOUBLE, position INT, "
+        "file_date STRING, race_year INT, race_name STRING, race_date TIMESTAMP, "
+        "circuit_location STRING, driver_name STRING, driver_number INT, driver_nationality STRING, "
+        "constructors_name STRING, created_date TIMESTAMP, race_id BIGINT"),
+    "driver_standings": (
+        "driver_name STRING, driver_nationality STRING, constructors_name STRING, "
+        "total_points DOUBLE, win_count BIGINT, rank INT, race_year INT"),
+    "constructor_standings": (
+        "constructors_name STRING, total_points DOUBLE, win_count BIGINT, rank INT, race_year INT"),
+    "calculated_race_results": (
+        "race_year INT, team_name STRING, driver_name STRING, position INT, points DOUBLE, "
+        "calculated_points INT"),
+}
+
 
 def _run_time(at) -> Column:
     return F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
@@ -101,7 +118,9 @@ class Lake:
         """Read a processed table back with its declared column types."""
         return self.spark.read.schema(processed_schema(self.spark, feed)).parquet(self.processed_path(feed))
 
-    def mart(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+    def mart(self, name: str, schema=None) -> DataFrame:
+        """Read a presentation table back with its declared column types."""
+        schema = schema if schema is not None else MART_SCHEMAS.get(name)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)

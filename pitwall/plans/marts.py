@@ -80,9 +80,13 @@ def race_results_for_delivery(results: DataFrame, races: DataFrame, circuits: Da
     return _mart_select(joined, at)
 
 
-def race_results_replayed(source, upto: str | None = None, data_source: str = DEFAULT_SOURCE,
-                          at=None) -> DataFrame:
-    """The race results mart after running the per-delivery job for every delivery up to ``upto``."""
+def mart_runs(source, upto: str | None = None, data_source: str = DEFAULT_SOURCE,
+              at=None) -> DataFrame:
+    """Every output row of the per-delivery mart job, for every delivery up to ``upto``.
+
+    Each results row is joined to the dimension versions current at its own
+    delivery; a race has one set of rows per delivery that produced any.
+    """
     def versions(feed, key):
         spec = FEEDS[feed]
         rows = processed_rows(source.feed(feed, upto=upto), spec, data_source, at)
@@ -97,7 +101,28 @@ def race_results_replayed(source, upto: str | None = None, data_source: str = DE
     joined = join_as_of(joined, circuits, "__circuit_id", "__c_id")
     joined = join_as_of(joined, drivers, "driver_id", "__d_id")
     joined = join_as_of(joined, constructors, "constructor_id", "__k_id")
-    return latest_partitions(_mart_select(joined, at), "race_id")
+    return _mart_select(joined, at)
+
+
+def race_results_replayed(source, upto: str | None = None, data_source: str = DEFAULT_SOURCE,
+                          at=None) -> DataFrame:
+    """The race results mart after running the per-delivery job for every delivery up to ``upto``.
+
+    Each race keeps the rows of its last delivery whose run produced rows.
+    """
+    return latest_partitions(mart_runs(source, upto, data_source, at), "race_id")
+
+
+def race_results_current(results: DataFrame, races: DataFrame, circuits: DataFrame,
+                         drivers: DataFrame, constructors: DataFrame, at=None) -> DataFrame:
+    """The mart rebuilt from scratch: every current results row with current dimension rows."""
+    r, c, d, k = _dimension_sides(races, circuits, drivers, constructors)
+    joined = (results
+              .join(r, F.col("race_id") == F.col("__race_id"))
+              .join(c, F.col("__circuit_id") == F.col("__c_id"))
+              .join(d, F.col("driver_id") == F.col("__d_id"))
+              .join(k, F.col("constructor_id") == F.col("__k_id")))
+    return _mart_select(joined, at)
 
 
 def standings_of(mart: DataFrame, which: str = "driver") -> DataFrame:
