@@ -75,18 +75,30 @@ def conform(df: DataFrame, spec: FeedSpec) -> DataFrame:
     return df.select(*cols)
 
 
+LOG_PATTERN = "{root}/{feed}.parquet"
+
+
 class DeliveryLog:
-    """Every delivery of each feed in one Parquet table: ``<root>/<feed>.parquet``."""
+    """Every delivery of each feed in Parquet, the delivery date in ``file_date``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    By default one table per feed, ``<root>/<feed>.parquet``; ``pattern``
+    names another layout, such as a landing folder per feed
+    (``{root}/{feed}``) that may be partitioned by ``file_date``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, pattern: str = LOG_PATTERN):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.pattern = pattern
 
     def path(self, feed: str) -> str:
-        return f"{self.root}/{feed}.parquet"
+        return self.pattern.format(root=self.root, feed=feed)
+
+    def schema(self, feed: str) -> T.StructType:
+        return FEEDS[feed].struct.add("file_date", T.StringType())
 
     def feed(self, feed: str, upto: str | None = None, dates=None) -> DataFrame:
-        df = conform(self.spark.read.parquet(self.path(feed)), FEEDS[feed])
+        df = conform(self.spark.read.schema(self.schema(feed)).parquet(self.path(feed)), FEEDS[feed])
         if upto is not None:
             df = df.where(F.col("file_date") <= F.lit(upto))
         if dates is not None:
@@ -103,15 +115,16 @@ class DeliveryLog:
         Deliveries are weekly, so this list stays small whatever the data size.
         """
         names = list(feeds or FEEDS)
-        frames = [self.spark.read.parquet(self.path(n)).select("file_date").distinct() for n in names]
+        frames = [self.spark.read.schema(self.schema(n)).parquet(self.path(n)).select("file_date")
+                  .distinct() for n in names]
         dates = reduce(DataFrame.union, frames).distinct().where(F.col("file_date").isNotNull())
         return sorted(r[0] for r in dates.collect())
 
     def has_delivery(self, date: str, feeds=None) -> bool:
         names = list(feeds or FEEDS)
         for n in names:
-            rows = (self.spark.read.parquet(self.path(n)).where(F.col("file_date") == date)
-                    .select("file_date").limit(1).count())
+            rows = (self.spark.read.schema(self.schema(n)).parquet(self.path(n))
+                    .where(F.col("file_date") == date).select("file_date").limit(1).count())
             if rows:
                 return True
         return False
