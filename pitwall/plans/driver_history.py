@@ -165,6 +165,25 @@ def changes_between(table: HistoryTable, a: int, b: int | None = None) -> DataFr
     return j.select(*table.columns, change.alias("change")).where(F.col("change").isNotNull())
 
 
+def merge_inferred_drivers(spark: SparkSession, path: str) -> DataFrame:
+    """Merge untyped JSON driver records, inferring their schema, into the target.
+
+    The inferred columns (a long id, a text date, a nested name, a delivery
+    date folder) are cast to the declared drivers types before the merge; the
+    deliveries are then merged in date order as in :func:`driver_merge_upsert_job`.
+    """
+    from pitwall.operators.changes import cast_to_schema
+    from pitwall.sources.feeds import DRIVERS
+    from pitwall.sources.readers import scan_json_inferred
+
+    raw = scan_json_inferred(spark, path)
+    typed = cast_to_schema(raw.withColumn("file_date", F.col("file_date").cast("string")),
+                           DRIVERS.struct.add("file_date", "string"))
+    dates = sorted(r[0] for r in typed.select("file_date").distinct().collect() if r[0] is not None)
+    rows, _ = merge_history_rows(typed, dates)
+    return latest_rows(rows, "driverId", "_version").select(*TARGET_COLUMNS)
+
+
 # -- reference SQL -----------------------------------------------------------
 
 _HISTORY_SQL = """

@@ -162,3 +162,16 @@ class DeliveryFolders:
 
     def has_delivery(self, date: str, feeds=None) -> bool:
         return fs.exists(self.spark, f"{self.root}/{date}")
+
+
+def delivered_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per feed and delivery, read from dated delivery folders in each feed's format."""
+    source = DeliveryFolders(spark, root)
+    frames = [source.feed(feed).groupBy("file_date").agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(feed).alias("feed"), "file_date", "row_count") for feed in FEEDS]
+    return reduce(DataFrame.unionByName, frames)
+
+
+DELIVERED_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{feed}' AS feed, file_date, count(*) AS row_count FROM {feed} GROUP BY file_date"
+    for feed in FEEDS)
