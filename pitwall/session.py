@@ -15,11 +15,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC clock, adaptive execution with skew
-# splitting, and no web UI.
+# splitting, and no web UI. The small minimum coalesced partition size keeps
+# partitioned writes parallel when a table has many small partitions (one
+# folder per race): each writer task then opens fewer files.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.ui.enabled": "false",

@@ -44,7 +44,8 @@ def odd(data_root) -> str:
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session("local[*]", shuffle_partitions=8, app_name="pitwall-tests")
-    session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
+    if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()
 
