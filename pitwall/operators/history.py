@@ -28,7 +28,9 @@ from pitwall.sinks import writers
 from pitwall.sources import fs
 
 META = ["_version", "_changed_at", "_operation", "_change"]
-LOG_SCHEMA = "_version BIGINT, _changed_at TIMESTAMP, _operation STRING"
+LOG_SCHEMA = ("_version BIGINT, _changed_at TIMESTAMP, _operation STRING, inserted BIGINT, "
+              "updated BIGINT, deleted BIGINT")
+COUNTS = ["inserted", "updated", "deleted"]
 RETENTION_SCHEMA = "cutoff TIMESTAMP, earliest_version BIGINT"
 
 
@@ -70,6 +72,14 @@ def record_changes(before: DataFrame, after: DataFrame, keys: list[str]) -> Data
     return j.select(*cols, change.alias("_change")).where(F.col("_change").isNotNull())
 
 
+def _change_counts(rows: DataFrame) -> DataFrame:
+    """Inserted, updated and deleted rows per version."""
+    return rows.groupBy("_version").agg(
+        F.count_if(F.col("_change") == "insert").alias("inserted"),
+        F.count_if(F.col("_change") == "update").alias("updated"),
+        F.count_if(F.col("_change") == "delete").alias("deleted"))
+
+
 class HistoryTable:
     """A keyed table kept as a history of versions under ``root``."""
 
@@ -107,9 +117,9 @@ class HistoryTable:
         """Version 0: an empty table, or one seeded with ``seed`` (all inserts)."""
         table = cls(spark, root, keys, schema)
         if seed is not None:
-            table._append_rows(table._stamp(seed.withColumn("_change", F.lit("insert")),
-                                            0, "CREATE", at))
-        table._write_log(0, "CREATE", at)
+            table._write_version(seed.withColumn("_change", F.lit("insert")), 0, "CREATE", at)
+        else:
+            table._write_log(0, "CREATE", at)
         return table
 
     @classmethod
@@ -118,7 +128,10 @@ class HistoryTable:
         """A history written in one go from precomputed version rows and log."""
         table = cls(spark, root, keys, schema)
         writers.overwrite(rows.select(*table.columns, *META), table.rows_path, ["_version"])
-        writers.overwrite(log.select("_version", "_changed_at", "_operation"), table.log_path)
+        counted = log.select("_version", "_changed_at", "_operation").join(
+            _change_counts(table.rows()), "_version", "left").fillna(0, COUNTS)
+        writers.overwrite(counted.select("_version", "_changed_at", "_operation", *COUNTS),
+                          table.log_path)
         return table
 
     # reading
@@ -160,14 +173,13 @@ class HistoryTable:
         return state_from(rows, self.keys, self.columns)
 
     def summary(self) -> DataFrame:
-        """One row per version: time, operation, rows inserted/updated/deleted, rows after."""
-        counts = self.rows().groupBy("_version").agg(
-            F.count_if(F.col("_change") == "insert").alias("inserted"),
-            F.count_if(F.col("_change") == "update").alias("updated"),
-            F.count_if(F.col("_change") == "delete").alias("deleted"))
-        joined = self.log().join(counts, "_version", "left").fillna(0, ["inserted", "updated", "deleted"])
+        """One row per version: time, operation, rows inserted/updated/deleted, rows after.
+
+        The counts are recorded in the log when a version is written, so they
+        survive retention. The window runs over the log: one row per version.
+        """
         w = Window.orderBy("_version").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return joined.withColumn("rows_after", F.sum(F.col("inserted") - F.col("deleted")).over(w)) \
+        return self.log().withColumn("rows_after", F.sum(F.col("inserted") - F.col("deleted")).over(w)) \
             .select("_version", "_changed_at", "_operation", "inserted", "updated", "deleted",
                     "rows_after").orderBy("_version")
 
@@ -180,14 +192,18 @@ class HistoryTable:
     def _append_rows(self, rows: DataFrame) -> None:
         writers.append(rows, self.rows_path, ["_version"])
 
-    def _write_log(self, version: int, operation: str, at) -> None:
-        entry = self.spark.createDataFrame([(version, operation)], "_version BIGINT, _operation STRING") \
-            .select("_version", F.lit(at).cast("timestamp").alias("_changed_at"), "_operation")
-        writers.append(entry, self.log_path)
+    def _write_log(self, version: int, operation: str, at, counts=(0, 0, 0)) -> None:
+        entry = self.spark.createDataFrame(
+            [(version, operation, *[int(c) for c in counts])],
+            "_version BIGINT, _operation STRING, inserted BIGINT, updated BIGINT, deleted BIGINT")
+        writers.append(entry.select("_version", F.lit(at).cast("timestamp").alias("_changed_at"),
+                                    "_operation", *COUNTS), self.log_path)
 
     def _write_version(self, changes: DataFrame, version: int, operation: str, at) -> None:
-        self._append_rows(self._stamp(changes, version, operation, at))
-        self._write_log(version, operation, at)
+        stamped = self._stamp(changes, version, operation, at)
+        self._append_rows(stamped)
+        row = _change_counts(stamped).first()
+        self._write_log(version, operation, at, (row[c] for c in COUNTS) if row else (0, 0, 0))
 
     def commit(self, changes: DataFrame, operation: str, at) -> int | None:
         """Append changed rows as the next version; returns it, or None if nothing changed."""
