@@ -23,6 +23,25 @@ def register_raw_tables(spark: SparkSession, source: DeliveryLog, database: str)
     return names
 
 
+def register_delivery_folder_tables(spark: SparkSession, root: str, delivery: str,
+                                   database: str) -> dict[str, str]:
+    """Register one dated delivery folder's files as external tables, feed by feed.
+
+    CSV feeds bind by position with or without a header; JSON feeds read
+    one object per line or whole multi-line documents. Dropping a table
+    keeps the delivered files.
+    """
+    names = {}
+    for feed, spec in FEEDS.items():
+        path = f"{root.rstrip('/')}/{delivery}/{spec.file_glob}"
+        options = {"header": str(spec.header).lower()} if spec.fmt == "csv" else \
+            {"multiLine": str(spec.multiline).lower()}
+        name = f"{database}.{feed}"
+        catalog.external_table(spark, name, path, spec.fmt, spec.struct, **options)
+        names[feed] = name
+    return names
+
+
 def raw_results_table_job(spark: SparkSession, source_dir: str, delivery: str | None = None) -> DataFrame:
     """One delivery of the results feed, read through its raw catalog table.
 

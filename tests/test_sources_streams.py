@@ -88,6 +88,18 @@ def test_delivery_folders_read_every_format(spark, folders):
     assert processed.name == "Ana Lima "
 
 
+def test_delivery_folder_tables_keep_files_when_dropped(spark, folders):
+    from pitwall.plans.catalog_jobs import register_delivery_folder_tables
+    from pitwall.sinks import catalog
+    db = catalog.new_database(spark, "rawtest")
+    names = register_delivery_folder_tables(spark, folders, "2021-03-21", db)
+    assert spark.table(names["lap_times"]).count() == 3
+    assert spark.table(names["pit_stops"]).count() == 2
+    assert spark.table(names["circuits"]).where("circuitId = 2").first().name == "Bay, Long Name"
+    catalog.drop_table(spark, names["results"])
+    assert os.path.exists(f"{folders}/2021-03-21/results.json")
+
+
 def _land(spark, sf_dir, landing, days):
     """Copy the given deliveries' rows into a landing folder per feed, one folder per delivery."""
     log = DeliveryLog(spark, sf_dir)
