@@ -25,9 +25,17 @@ def _state(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
     return processed_state(DeliveryLog(spark, source_dir), feed)
 
 
+LAP_KEY = ["race_id", "driver_id", "lap"]
+
+
+def _lap_rows(spark, source_dir) -> DataFrame:
+    """Lap rows of the state; identical copies of a lap may repeat."""
+    return _state(spark, source_dir, "lap_times")
+
+
 def _laps(spark, source_dir) -> DataFrame:
     """Lap rows of the state, one per race, driver and lap."""
-    return _state(spark, source_dir, "lap_times").dropDuplicates(["race_id", "driver_id", "lap"])
+    return _lap_rows(spark, source_dir).dropDuplicates(LAP_KEY)
 
 
 def _results(spark, source_dir) -> DataFrame:
@@ -62,10 +70,14 @@ FROM laps GROUP BY race_id, driver_id"""
 
 
 def fastest_laps_per_race_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The fastest lap of every race, with every driver who shares that time."""
-    laps = _laps(spark, source_dir)
+    """The fastest lap of every race, with every driver who shares that time.
+
+    Copies of a lap do not change a minimum, so only the few rows at the
+    minimum are de-duplicated, not the whole lap table.
+    """
+    laps = _lap_rows(spark, source_dir)
     return rows_at_group_min(laps, "race_id", "milliseconds").select(
-        "race_id", "driver_id", "lap", "milliseconds", "time")
+        "race_id", "driver_id", "lap", "milliseconds", "time").dropDuplicates(LAP_KEY)
 
 
 FASTEST_LAPS_PER_RACE_SQL = _DISTINCT_LAPS_SQL + """
@@ -75,7 +87,7 @@ WHERE milliseconds = (SELECT min(milliseconds) FROM laps m WHERE m.race_id = l.r
 
 def circuit_lap_records_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """All-time lap record of each circuit, with every holder of the record time."""
-    laps = _laps(spark, source_dir)
+    laps = _lap_rows(spark, source_dir)
     races = _races(spark, source_dir).select(F.col("race_id").alias("__race_id"), "race_year",
                                              "circuit_id")
     circuits = _state(spark, source_dir, "circuits").select(
@@ -84,7 +96,7 @@ def circuit_lap_records_query(spark: SparkSession, source_dir: str) -> DataFrame
     records = rows_at_group_min(placed, "circuit_id", "milliseconds", "record_ms")
     named = join_small(records, circuits, F.col("circuit_id") == F.col("__circuit_id"))
     return named.select("circuit_id", "circuit_name", "record_ms", "race_id", "race_year",
-                        "driver_id", "lap")
+                        "driver_id", "lap").dropDuplicates(["circuit_id", *LAP_KEY])
 
 
 CIRCUIT_LAP_RECORDS_SQL = _DISTINCT_LAPS_SQL + """,
@@ -96,8 +108,8 @@ JOIN p_circuits c ON c.circuit_id = p.circuit_id"""
 
 
 def laps_led_query(spark: SparkSession, source_dir: str, leader_position: int = 1) -> DataFrame:
-    """Laps each driver spent leading each race."""
-    laps = _laps(spark, source_dir).where(F.col("position") == leader_position)
+    """Laps each driver spent leading each race (distinct laps, so copies count once)."""
+    laps = _lap_rows(spark, source_dir).where(F.col("position") == leader_position)
     return laps.groupBy("race_id", "driver_id").agg(F.count_distinct("lap").alias("laps_led"))
 
 
@@ -107,8 +119,12 @@ GROUP BY race_id, driver_id"""
 
 
 def places_gained_on_track_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Places each driver gained and lost lap over lap, from consecutive lap positions."""
-    laps = _laps(spark, source_dir)
+    """Places each driver gained and lost lap over lap, from consecutive lap positions.
+
+    A copy of a lap follows its original in the window and is not one lap
+    after it, so copies add no pairs and need no de-duplication.
+    """
+    laps = _lap_rows(spark, source_dir)
     w = Window.partitionBy("race_id", "driver_id").orderBy("lap")
     paired = (laps.withColumn("__prev_lap", F.lag("lap").over(w))
               .withColumn("__prev_pos", F.lag("position").over(w)))
