@@ -28,6 +28,10 @@ from pitwall.sources.feeds import DIMENSION, FEEDS, FeedSpec
 
 DEFAULT_SOURCE = "racing-archive"
 
+# Folder layout of the race results mart: by season, then by race, so a
+# season refresh reads only its seasons and a delivery replaces only its races.
+MART_PARTITIONS = ("race_year", "race_id")
+
 # Column types of the presentation tables, partition column last.
 MART_SCHEMAS = {
     "race_results": (
@@ -122,9 +126,11 @@ class Lake:
         """Read a presentation table back with its declared column types."""
         schema = schema if schema is not None else MART_SCHEMAS.get(name)
         reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self.mart_path(name))
+        if schema is None:
+            return reader.parquet(self.mart_path(name))
+        if isinstance(schema, str):
+            schema = T._parse_datatype_string(schema)
+        return reader.schema(schema).parquet(self.mart_path(name)).select(*schema.fieldNames())
 
 
 def load_deliveries(source, lake: Lake, feed: str, dates=None, upto: str | None = None,
@@ -153,7 +159,11 @@ def load_deliveries(source, lake: Lake, feed: str, dates=None, upto: str | None
         return state
     incoming = processed_rows(latest_partitions(raw, spec.race_key), spec, data_source, at)
     if lake.has(path):
-        held = latest_delivery_per(lake.processed(feed), "race_id")
+        # Only the incoming races' partitions are read (dynamic partition pruning).
+        incoming_races = incoming.select(F.col("race_id").alias("__in_race")).distinct()
+        current = lake.processed(feed).join(
+            incoming_races, F.col("race_id") == F.col("__in_race"), "left_semi")
+        held = latest_delivery_per(current, "race_id")
         newer = (F.col("race_id").eqNullSafe(F.col("__part"))
                  & (F.col("__latest") > F.col("file_date")))
         incoming = join_small(incoming, held, newer, "left_anti")

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.rankings import standings
-from pitwall.plans.lake import DEFAULT_SOURCE, Lake, load_deliveries, processed_state
+from pitwall.plans.lake import (DEFAULT_SOURCE, MART_PARTITIONS, Lake, load_deliveries,
+                                processed_state)
 from pitwall.plans.marts import (CONSTRUCTOR_STANDINGS_GROUP, DRIVER_STANDINGS_GROUP,
                                  calculated_race_results, mart_runs, race_results_current,
                                  race_results_for_delivery, race_results_replayed)
@@ -58,25 +59,31 @@ class FrameSource:
 
 
 def load_all_feeds(source, lake: Lake, dates=None, upto: str | None = None,
-                   data_source: str = DEFAULT_SOURCE, at=None) -> None:
-    """Load the given deliveries of all eight feeds into the processed layer."""
-    for feed in FEEDS:
-        load_deliveries(source, lake, feed, dates=dates, upto=upto, data_source=data_source, at=at)
+                   data_source: str = DEFAULT_SOURCE, at=None) -> dict[str, DataFrame]:
+    """Load the given deliveries of all eight feeds into the processed layer.
+
+    Returns, per feed, the processed rows the load wrote.
+    """
+    return {feed: load_deliveries(source, lake, feed, dates=dates, upto=upto,
+                                  data_source=data_source, at=at) for feed in FEEDS}
 
 
 def _standings_of(rows: DataFrame, table: str) -> DataFrame:
     return standings(rows, "race_year", STANDINGS_GROUPS[table])
 
 
-def refresh_affected_seasons(lake: Lake, file_date: str) -> DataFrame:
+def refresh_affected_seasons(lake: Lake, file_date: str, batch: DataFrame | None = None) -> DataFrame:
     """Recompute both standings for the seasons a delivery touched, from all their mart rows.
 
-    Seasons touched: the seasons of the mart rows delivered in ``file_date``.
-    Only those ``race_year`` partitions are replaced. Returns the seasons.
+    Seasons touched: the seasons of the mart rows delivered in ``file_date``
+    (``batch``, when the caller has those rows at hand). Only those
+    ``race_year`` partitions are read from the mart and replaced in the
+    standings. Returns the seasons.
     """
     mart = lake.mart("race_results")
-    touched = mart.where(F.col("file_date") == F.lit(file_date)).select("race_year").distinct()
-    rows = mart.join(touched, "race_year", "left_semi")
+    source = batch if batch is not None else mart.where(F.col("file_date") == F.lit(file_date))
+    touched = source.select(F.col("race_year").alias("__season")).distinct()
+    rows = mart.join(touched, F.col("race_year") == F.col("__season"), "left_semi")
     for table in STANDINGS_GROUPS:
         writers.replace_partitions(_standings_of(rows, table), lake.mart_path(table), ["race_year"])
     return touched
@@ -97,20 +104,20 @@ def process_delivery(source, lake: Lake, file_date: str, data_source: str = DEFA
     """
     if not source.has_delivery(file_date):
         return False
-    load_all_feeds(source, lake, dates=[file_date], data_source=data_source, at=at)
+    loaded = load_all_feeds(source, lake, dates=[file_date], data_source=data_source, at=at)
+    # The delivery's processed results are exactly the rows this load wrote.
     mart = race_results_for_delivery(
-        lake.processed("results"), lake.processed("races"), lake.processed("circuits"),
+        loaded["results"], lake.processed("races"), lake.processed("circuits"),
         lake.processed("drivers"), lake.processed("constructors"), file_date, at)
-    writers.replace_partitions(mart, lake.mart_path("race_results"), ["race_id"])
-    if lake.has(lake.mart_path("race_results")):
-        refresh_affected_seasons(lake, file_date)
+    writers.replace_partitions(mart, lake.mart_path("race_results"), list(MART_PARTITIONS))
+    refresh_affected_seasons(lake, file_date, mart)
     rebuild_calculated(lake)
     return True
 
 
 def build_marts(lake: Lake, mart: DataFrame) -> None:
     """Write the mart, both standings (all seasons) and the scored finishes."""
-    writers.overwrite(mart, lake.mart_path("race_results"), ["race_id"])
+    writers.overwrite(mart, lake.mart_path("race_results"), list(MART_PARTITIONS))
     stored = lake.mart("race_results")
     for table in STANDINGS_GROUPS:
         writers.overwrite(_standings_of(stored, table), lake.mart_path(table), ["race_year"])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators.rankings import dominance, points_rank, ranked_dominance, top_k_trend
-from pitwall.plans.lake import Lake
+from pitwall.plans.lake import MART_PARTITIONS, Lake
 from pitwall.plans.marts import calculated_from_source, race_results_replayed, standings_of
 from pitwall.plans.state_sql import RACE_RESULTS_MART_SQL, STANDINGS_SQL
 from pitwall.session import fresh_dir
@@ -31,7 +31,7 @@ def race_results_mart_report(spark: SparkSession, source_dir: str, upto: str | N
     """The race results mart after every delivery, stored by race."""
     lake = _lake(spark, "mart")
     mart = race_results_replayed(DeliveryLog(spark, source_dir), upto)
-    writers.replace_partitions(mart, lake.mart_path("race_results"), ["race_id"])
+    writers.replace_partitions(mart, lake.mart_path("race_results"), list(MART_PARTITIONS))
     return lake.mart("race_results", mart.schema)
 
 

@@ -41,6 +41,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(SESSION_DEFAULTS)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    # Tables stored by race have many partition folders; list them with a
+    # bounded number of tasks, each listing many folders, not one task per folder.
+    conf["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(max(8, shuffle_partitions))
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
