@@ -121,15 +121,16 @@ GROUP BY race_id, driver_id"""
 def places_gained_on_track_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Places each driver gained and lost lap over lap, from consecutive lap positions.
 
-    A copy of a lap follows its original in the window and is not one lap
-    after it, so copies add no pairs and need no de-duplication.
+    Lap n meets lap n-1 of the same driver through an equi-join on
+    (race, driver, lap): the key is unique per lap, so no race or driver is
+    gathered into one task, and the per-driver sums are partial aggregates.
     """
-    laps = _lap_rows(spark, source_dir)
-    w = Window.partitionBy("race_id", "driver_id").orderBy("lap")
-    paired = (laps.withColumn("__prev_lap", F.lag("lap").over(w))
-              .withColumn("__prev_pos", F.lag("position").over(w)))
-    consecutive = F.col("__prev_lap") == F.col("lap") - 1
-    diff = F.when(consecutive, F.col("__prev_pos") - F.col("position"))
+    laps = _laps(spark, source_dir).select("race_id", "driver_id", "lap", "position")
+    prev = laps.select(F.col("race_id").alias("__r"), F.col("driver_id").alias("__d"),
+                       (F.col("lap") + 1).alias("__next_lap"), F.col("position").alias("__prev_pos"))
+    paired = laps.join(prev, (F.col("race_id") == F.col("__r")) & (F.col("driver_id") == F.col("__d"))
+                       & (F.col("lap") == F.col("__next_lap")), "left")
+    diff = F.col("__prev_pos") - F.col("position")
     return paired.groupBy("race_id", "driver_id").agg(
         F.count(diff).alias("compared_laps"),
         F.coalesce(F.sum(F.when(diff > 0, diff)), F.lit(0)).cast("bigint").alias("places_gained"),

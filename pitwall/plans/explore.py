@@ -142,11 +142,23 @@ HAVING count(*) > 100 ORDER BY nationality"""
 
 
 def age_rank_by_nationality_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Drivers ranked within their nationality from youngest to oldest."""
+    """Drivers ranked within their nationality from youngest to oldest.
+
+    The rank of a birth date is one plus the number of drivers of the
+    nationality born later, so the window runs over distinct (nationality,
+    date of birth) counts - bounded by the calendar, not by the number of
+    drivers - and the ranks are joined back. Null dates rank after all dates.
+    """
     drivers = _state(spark, source_dir, "drivers")
-    w = Window.partitionBy("nationality").orderBy(F.col("dob").desc_nulls_last())
-    return (drivers.select("driver_id", "nationality", "name", "dob",
-                           F.rank().over(w).alias("age_rank"))
+    counts = drivers.groupBy("nationality", "dob").agg(F.count(F.lit(1)).alias("__n"))
+    w = (Window.partitionBy("nationality").orderBy(F.col("dob").desc_nulls_last())
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranks = counts.withColumn("age_rank", (F.sum("__n").over(w) - F.col("__n") + 1).cast("int"))
+    ranked = drivers.join(ranks.select(F.col("nationality").alias("__nat"), F.col("dob").alias("__dob"),
+                                       "age_rank"),
+                          F.col("nationality").eqNullSafe(F.col("__nat"))
+                          & F.col("dob").eqNullSafe(F.col("__dob")))
+    return (ranked.select("driver_id", "nationality", "name", "dob", "age_rank")
             .orderBy("nationality", "age_rank", "driver_id"))
 
 
