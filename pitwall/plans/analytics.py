@@ -383,3 +383,33 @@ ranked AS (SELECT *, CAST(rank() OVER (PARTITION BY race_year, race_date ORDER B
 SELECT DISTINCT p.race_year, p.driver_id, p.race_id, p.race_date, r.v AS cumulative_points, r.rank_after
 FROM placed p JOIN ranked r ON r.race_year = p.race_year AND r.driver_id = p.driver_id
                            AND r.race_date = p.race_date"""
+
+
+def constructor_reliability_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per team and season: starts, starts not classified and their share.
+
+    A start is a result row of the state (each result id once) in a known
+    race; it is not classified when its position is null (retired,
+    disqualified, not classified and the like).
+    """
+    res = _results(spark, source_dir)
+    races = _races(spark, source_dir).select(F.col("race_id").alias("__race_id"), "race_year")
+    teams = _state(spark, source_dir, "constructors").select(
+        F.col("constructor_id").alias("__k_id"), F.col("name").alias("team_name"))
+    placed = join_small(res, races, F.col("race_id") == F.col("__race_id"))
+    per_team = placed.groupBy("race_year", "constructor_id").agg(
+        F.count(F.lit(1)).alias("starts"),
+        F.count_if(F.col("position").isNull()).alias("not_classified"))
+    named = join_small(per_team, teams, F.col("constructor_id") == F.col("__k_id"), "left")
+    return named.select("race_year", "constructor_id", "team_name", "starts", "not_classified",
+                        (F.col("not_classified") / F.col("starts")).alias("not_classified_share"))
+
+
+CONSTRUCTOR_RELIABILITY_SQL = PROCESSED_STATE_SQL + """,
+res AS (SELECT DISTINCT ON (result_id) * FROM p_results),
+per AS (SELECT r.race_year, res.constructor_id, count(*) AS starts,
+               count(*) FILTER (WHERE res.position IS NULL) AS not_classified
+        FROM res JOIN p_races r ON res.race_id = r.race_id GROUP BY ALL)
+SELECT per.race_year, per.constructor_id, c.name AS team_name, per.starts, per.not_classified,
+       per.not_classified / per.starts AS not_classified_share
+FROM per LEFT JOIN p_constructors c ON per.constructor_id = c.constructor_id"""
