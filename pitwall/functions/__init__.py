@@ -1 +1 @@
-"""functions"""
+"""Column expressions for time texts, start instants and names."""

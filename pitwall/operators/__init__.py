@@ -1 +1 @@
-"""operators"""
+"""DataFrame -> DataFrame building blocks: delivery state, rankings, row changes, history."""

@@ -1 +1 @@
-"""plans"""
+"""Jobs and reports over a folder of delivered feeds."""

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.operators.rankings import standings, top_ten_score
-from pitwall.operators.state import as_of_versions, join_as_of, join_small, latest_partitions
+from pitwall.operators.state import as_of_versions, join_as_of, latest_partitions
 from pitwall.plans.lake import DEFAULT_SOURCE, processed_rows, processed_state
 from pitwall.sources.feeds import FEEDS
 
@@ -155,7 +155,3 @@ def calculated_from_source(source, upto: str | None = None) -> DataFrame:
                                    processed_state(source, "races", upto),
                                    processed_state(source, "drivers", upto),
                                    processed_state(source, "constructors", upto))
-
-
-__all__ = ["MART_COLUMNS", "race_results_for_delivery", "race_results_replayed", "standings_of",
-           "calculated_race_results", "calculated_from_source", "join_small"]

@@ -1 +1 @@
-"""sinks"""
+"""Table writers, partition replacement and catalog tables."""

@@ -1 +1 @@
-"""sources"""
+"""Feed specifications and readers for delivered data."""

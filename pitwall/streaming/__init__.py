@@ -1 +1 @@
-"""streaming"""
+"""Streaming loads, weekly delivery windows and delivery audits."""
