@@ -325,12 +325,13 @@ def top_ten_finish_model_query(spark: SparkSession, source_dir: str) -> DataFram
     return fit_logistic_by_count(labelled, "grid", "label", "p_top_ten")
 
 
-def standings_progression_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cumulative points and standing of each driver after every race they entered.
+def _season_totals(spark: SparkSession, source_dir: str):
+    """Results placed on race days, and every season driver's running total after each day.
 
-    Standing after a race day ranks every driver of the season who has raced
-    by then, each at their own running total; so the frame of one season is
-    its drivers times its race days, which does not grow with the rows.
+    Returns ``(placed, filled)``: ``placed`` holds result rows with
+    ``race_year`` and ``race_date``; ``filled`` holds, for each season, each
+    driver and each race day from the driver's first one, ``__value`` = the
+    driver's points over the season's races up to that day.
     """
     res = _results(spark, source_dir)
     race_days = _race_days(DeliveryLog(spark, source_dir).feed("races"))
@@ -348,6 +349,17 @@ def standings_progression_query(spark: SparkSession, source_dir: str) -> DataFra
     w_fill = (Window.partitionBy("race_year", "driver_id").orderBy("race_date")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     filled = filled.withColumn("__value", F.last("cumulative_points", ignorenulls=True).over(w_fill))
+    return placed, filled
+
+
+def standings_progression_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cumulative points and standing of each driver after every race they entered.
+
+    Standing after a race day ranks every driver of the season who has raced
+    by then, each at their own running total; so the frame of one season is
+    its drivers times its race days, which does not grow with the rows.
+    """
+    placed, filled = _season_totals(spark, source_dir)
     w_rank = Window.partitionBy("race_year", "race_date").orderBy(F.col("__value").desc())
     ranked = filled.withColumn("rank_after", F.rank().over(w_rank)).select(
         "race_year", "driver_id", "race_date", "__value", "rank_after")
@@ -357,6 +369,26 @@ def standings_progression_query(spark: SparkSession, source_dir: str) -> DataFra
                     F.col("__value").alias("cumulative_points"), "rank_after"))
 
 
+def season_points_gap_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """After every race: the leader's points, the runner-up's points and the gap.
+
+    Totals are every season driver's running points after the race day (as
+    in :func:`standings_progression_query`); the runner-up value is the
+    second-highest total, equal to the leader's on a tie and null when only
+    one driver has raced.
+    """
+    placed, filled = _season_totals(spark, source_dir)
+    w = Window.partitionBy("race_year", "race_date").orderBy(F.col("__value").desc())
+    top = (filled.withColumn("__pos", F.row_number().over(w)).where(F.col("__pos") <= 2)
+           .groupBy("race_year", "race_date").agg(
+               F.max(F.when(F.col("__pos") == 1, F.col("__value"))).alias("leader_points"),
+               F.max(F.when(F.col("__pos") == 2, F.col("__value"))).alias("second_points")))
+    races = placed.select("race_year", "race_id", "race_date").distinct()
+    return (races.join(top, ["race_year", "race_date"])
+            .select("race_year", "race_id", "race_date", "leader_points", "second_points",
+                    (F.col("leader_points") - F.col("second_points")).alias("gap")))
+
+
 def _race_days(raw_races: DataFrame) -> DataFrame:
     """Season and race day of each race, from its latest delivered row."""
     from pitwall.operators.state import latest_rows
@@ -365,7 +397,8 @@ def _race_days(raw_races: DataFrame) -> DataFrame:
                          F.col("date").alias("race_date"))
 
 
-STANDINGS_PROGRESSION_SQL = PROCESSED_STATE_SQL + """,
+# Running season totals of every driver after every race day of the season.
+_SEASON_TOTALS_SQL = PROCESSED_STATE_SQL + """,
 res AS (SELECT DISTINCT ON (result_id) * FROM p_results),
 rd AS (SELECT raceId, date FROM (SELECT *, row_number() OVER (PARTITION BY raceId ORDER BY file_date DESC) rn
                                 FROM races) WHERE rn = 1),
@@ -377,7 +410,10 @@ cum AS (SELECT d.race_year, d.driver_id, days.race_date,
                   AND x.driver_id = d.driver_id AND x.race_date <= days.race_date) AS v
         FROM (SELECT race_year, driver_id, min(race_date) AS first FROM daily GROUP BY ALL) d
         JOIN (SELECT DISTINCT race_year, race_date FROM daily) days
-          ON days.race_year = d.race_year AND days.race_date >= d.first),
+          ON days.race_year = d.race_year AND days.race_date >= d.first)
+"""
+
+STANDINGS_PROGRESSION_SQL = _SEASON_TOTALS_SQL + """,
 ranked AS (SELECT *, CAST(rank() OVER (PARTITION BY race_year, race_date ORDER BY v DESC) AS INTEGER)
                      AS rank_after FROM cum)
 SELECT DISTINCT p.race_year, p.driver_id, p.race_id, p.race_date, r.v AS cumulative_points, r.rank_after
@@ -413,3 +449,15 @@ per AS (SELECT r.race_year, res.constructor_id, count(*) AS starts,
 SELECT per.race_year, per.constructor_id, c.name AS team_name, per.starts, per.not_classified,
        per.not_classified / per.starts AS not_classified_share
 FROM per LEFT JOIN p_constructors c ON per.constructor_id = c.constructor_id"""
+
+
+SEASON_POINTS_GAP_SQL = _SEASON_TOTALS_SQL + """,
+ordered AS (SELECT race_year, race_date, v,
+                   row_number() OVER (PARTITION BY race_year, race_date ORDER BY v DESC) AS pos
+            FROM cum),
+top AS (SELECT race_year, race_date, max(CASE WHEN pos = 1 THEN v END) AS leader_points,
+               max(CASE WHEN pos = 2 THEN v END) AS second_points
+        FROM ordered GROUP BY race_year, race_date)
+SELECT DISTINCT p.race_year, p.race_id, p.race_date, t.leader_points, t.second_points,
+       t.leader_points - t.second_points AS gap
+FROM placed p JOIN top t ON t.race_year = p.race_year AND t.race_date = p.race_date"""
