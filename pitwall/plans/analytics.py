@@ -461,3 +461,39 @@ top AS (SELECT race_year, race_date, max(CASE WHEN pos = 1 THEN v END) AS leader
 SELECT DISTINCT p.race_year, p.race_id, p.race_date, t.leader_points, t.second_points,
        t.leader_points - t.second_points AS gap
 FROM placed p JOIN top t ON t.race_year = p.race_year AND t.race_date = p.race_date"""
+
+
+def pit_stop_strategy_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per race and number of stops: classified drivers on that strategy and their mean stop time.
+
+    Only races with pit-stop data count; a classified driver of such a race
+    with no stop is on the zero-stop strategy. The mean is over the timed,
+    distinct stops of the strategy's drivers (null when none is timed).
+    """
+    stops = pit_stop_summary_query(spark, source_dir)
+    res = _results(spark, source_dir).where(F.col("position").isNotNull()) \
+        .select("race_id", "driver_id").distinct()
+    with_stops = res.join(stops.select(F.col("race_id").alias("__sr")).distinct(),
+                          F.col("race_id") == F.col("__sr"), "left_semi")
+    per_driver = with_stops.join(stops, ["race_id", "driver_id"], "left").select(
+        "race_id", "driver_id", F.coalesce(F.col("stops"), F.lit(0)).alias("stops"),
+        F.col("total_pit_ms"), (F.coalesce(F.col("stops"), F.lit(0))
+                                - F.coalesce(F.col("untimed_stops"), F.lit(0))).alias("__timed"))
+    return per_driver.groupBy("race_id", "stops").agg(
+        F.count(F.lit(1)).alias("drivers"),
+        (F.sum("total_pit_ms") / F.sum(F.when(F.col("total_pit_ms").isNotNull(), F.col("__timed"))))
+        .alias("mean_stop_ms"))
+
+
+PIT_STOP_STRATEGY_SQL = PROCESSED_STATE_SQL + """,
+stops AS (SELECT race_id, driver_id, count(DISTINCT stop) AS n, sum(milliseconds) AS total_ms,
+                 count(DISTINCT CASE WHEN milliseconds IS NOT NULL THEN stop END) AS timed
+          FROM (SELECT DISTINCT ON (race_id, driver_id, stop) * FROM p_pit_stops) GROUP BY ALL),
+classified AS (SELECT DISTINCT race_id, driver_id
+               FROM (SELECT DISTINCT ON (result_id) * FROM p_results) WHERE position IS NOT NULL),
+per AS (SELECT c.race_id, c.driver_id, coalesce(s.n, 0) AS n, s.total_ms, s.timed
+        FROM classified c LEFT JOIN stops s ON s.race_id = c.race_id AND s.driver_id = c.driver_id
+        WHERE c.race_id IN (SELECT race_id FROM stops))
+SELECT race_id, n AS stops, count(*) AS drivers,
+       sum(total_ms) / sum(CASE WHEN total_ms IS NOT NULL THEN timed END) AS mean_stop_ms
+FROM per GROUP BY race_id, n"""

@@ -55,6 +55,7 @@ PAIRS = [
     (analytics.standings_progression_query, analytics.STANDINGS_PROGRESSION_SQL),
     (analytics.constructor_reliability_query, analytics.CONSTRUCTOR_RELIABILITY_SQL),
     (analytics.season_points_gap_query, analytics.SEASON_POINTS_GAP_SQL),
+    (analytics.pit_stop_strategy_query, analytics.PIT_STOP_STRATEGY_SQL),
     (loads.results_rows_per_race_job, loads.RESULTS_ROWS_PER_RACE_SQL),
     (loads.backfill_deliveries_job, loads.BACKFILL_DELIVERIES_SQL),
     (loads.process_delivery_job, loads.PROCESS_DELIVERY_SQL),
