@@ -7,8 +7,6 @@ tasks map the files into memory and read only what they look up.
 
 from __future__ import annotations
 
-import os
-import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -18,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pitwall.llm import words
 from pitwall.llm.languages import held_out
-from pitwall.session import fresh_dir
+from pitwall.llm.mapped import MappedArrays, new_array_folder, save_array
 
 # Words are known by 48 bits of their hash. These two are not words.
 _KEY_BITS = 48
@@ -44,15 +42,6 @@ class Model(NamedTuple):
     rest: float     # probability left over for words by their mere number
 
 
-def mounted_folder(path: str) -> str:
-    """The path of a shared folder as workers open it."""
-    if path.startswith("file:"):
-        path = "/" + path[len("file:"):].lstrip("/")
-    if "://" in path:
-        raise ValueError(f"Workers map the model's files into memory, so {path} must be a folder that every machine has mounted")
-    return path
-
-
 def token_runs(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Tokens of many texts at once: (first row, offsets, tokens), each text with its end."""
     pending: list[words.Words] = []
@@ -121,14 +110,6 @@ def _summed(keys: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
     return [keys[starts], *(np.add.reduceat(column[order], starts) if len(keys) else column for column in columns)]
 
 
-def _save(folder: str, name: str, array: np.ndarray) -> None:
-    """Write a file whole or not at all; tasks that run twice write the same."""
-    draft = f"{folder}/{name}-{uuid.uuid4().hex}"
-    with open(draft, "wb") as file:
-        np.save(file, array)
-    os.replace(draft, f"{folder}/{name}.npy")
-
-
 def _discounts(counts: np.ndarray) -> tuple[float, ...]:
     """What to take off counts of 0, 1, 2 and more, from the numbers of counts 1 to 4."""
     if min(counts) <= 0:
@@ -144,8 +125,7 @@ def train(docs: DataFrame, text_column: str = "text", folder: str | None = None)
     non-space characters with A-Z as a-z; each text ends with an end token. Null
     and empty texts are an end token alone. Every word counts: nothing is pruned.
     """
-    folder = mounted_folder(folder or fresh_dir(docs.sparkSession, "language-model"))
-    os.makedirs(folder, exist_ok=True)
+    folder = new_array_folder(docs.sparkSession, "language-model", folder)
     texts = docs.select(F.col(text_column).alias("text"))
     parts = max(12, texts.rdd.getNumPartitions())
 
@@ -177,10 +157,10 @@ def train(docs: DataFrame, text_column: str = "text", folder: str | None = None)
         hashes, first, second = hashes[order][starts], first[order][starts], second[order][starts]
         count = np.add.reduceat(count[order], starts)
         number = key[0].as_py()
-        _save(folder, f"pairs-{number}", hashes)
-        _save(folder, f"pair-counts-{number}", np.minimum(count, _LARGE).astype(np.uint8))
+        save_array(folder, f"pairs-{number}", hashes)
+        save_array(folder, f"pair-counts-{number}", np.minimum(count, _LARGE).astype(np.uint8))
         large = count >= _LARGE
-        _save(folder, f"large-pairs-{number}", np.stack([hashes[large], count[large]]))
+        save_array(folder, f"large-pairs-{number}", np.stack([hashes[large], count[large]]))
         none, one = np.zeros(len(count), np.uint64), np.ones(len(count), np.uint64)
         after = _summed(second, count, one)
         follow = _summed(first, *((count == 1) * one, (count == 2) * one, (count > 2) * one))
@@ -193,9 +173,9 @@ def train(docs: DataFrame, text_column: str = "text", folder: str | None = None)
     def add_words(key: tuple, table: pa.Table) -> pa.Table:
         sums = _summed(*_unpacked(table["blob"].to_pylist(), 1 + len(_SUMS)))
         number = key[0].as_py()
-        _save(folder, f"words-{number}", sums[0])
-        table = np.stack(sums[1:], axis=1)
-        _save(folder, f"word-sums-{number}", table.astype(np.min_scalar_type(int(table.max()))))
+        save_array(folder, f"words-{number}", sums[0])
+        narrow = np.min_scalar_type(int(max(column.max() for column in sums[1:])))
+        save_array(folder, f"word-sums-{number}", np.stack(sums[1:], axis=1).astype(narrow))
         count, before = sums[1], sums[2]
         pairs_of = sum(row for row in (np.array(x) for x in table["frequent"].to_pylist() if x is not None)) + np.zeros(4, np.int64)
         often = np.bincount(np.minimum(before, 5).astype(np.int64), minlength=6)
@@ -212,45 +192,27 @@ def train(docs: DataFrame, text_column: str = "text", folder: str | None = None)
     return Model(folder, parts, documents, tokens, vocabulary, different, pair, word, float(rest / different) if different else 1.0)
 
 
-class Scorer:
+class Scorer(MappedArrays):
     """Looks tokens up in a model's files."""
 
     def __init__(self, model: Model) -> None:
-        self.model, self.files = model, {}
-
-    def _file(self, name: str) -> np.ndarray | None:
-        if name not in self.files:
-            path = f"{self.model.folder}/{name}.npy"
-            # A part without words has no file.
-            self.files[name] = np.load(path, mmap_mode="r") if os.path.exists(path) else None
-        return self.files[name]
-
-    def _find(self, kind: str, parts: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each part: which keys it has, and where."""
-        order = np.argsort(parts.astype(np.uint16) if self.model.parts < 1 << 16 else parts, kind="stable")
-        bounds = np.searchsorted(parts[order], np.arange(self.model.parts + 1))
-        for part in np.flatnonzero(np.diff(bounds)):
-            known = self._file(f"{kind}-{part}")
-            if known is not None and len(known):
-                rows = order[bounds[part]:bounds[part + 1]]
-                place = np.minimum(np.searchsorted(known, keys[rows]), len(known) - 1)
-                hit = known[place] == keys[rows]
-                yield part, rows[hit], place[hit]
+        super().__init__(model.folder, model.parts)
+        self.model = model
 
     def words(self, tokens: np.ndarray) -> np.ndarray:
         """The sums of each token; zeros if it is unknown."""
         found = np.zeros((len(tokens), len(_SUMS)))
-        for part, rows, place in self._find("words", _part(tokens, self.model.parts), tokens):
-            found[rows] = self._file(f"word-sums-{part}")[place]
+        for part, rows, place in self.find("words", _part(tokens, self.model.parts), tokens):
+            found[rows] = self.array(f"word-sums-{part}")[place]
         return found
 
     def pairs(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         hashes, found = _pair_hash(first, second), np.zeros(len(first))
-        for part, rows, place in self._find("pairs", _part(first, self.model.parts), hashes):
-            count = self._file(f"pair-counts-{part}")[place].astype(float)
+        for part, rows, place in self.find("pairs", _part(first, self.model.parts), hashes):
+            count = self.array(f"pair-counts-{part}")[place].astype(float)
             large = np.flatnonzero(count == _LARGE)
             if len(large):
-                known, exact = self._file(f"large-pairs-{part}")
+                known, exact = self.array(f"large-pairs-{part}")
                 count[large] = exact[np.searchsorted(known, hashes[rows[large]])]
             found[rows] = count
         return found
