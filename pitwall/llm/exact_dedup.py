@@ -31,11 +31,13 @@ def seen_digests(arrivals: DataFrame, state_folder: str) -> DataFrame:
     ``locator``. Call it again with the same ``state_folder`` and a later table
     to go on from there. Returns (digest, keep_id, locator, group_size).
     """
-    # The state store and its partitions are settings of a session, so the stream gets its own.
+    # The state store is a setting of a session, so the stream gets its own.
     spark = arrivals.sparkSession.newSession()
+    spark.conf.set("spark.sql.shuffle.partitions", arrivals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
-    # Files of earlier runs may be gone; the state has what is needed of them.
+    # Each partition has a store of its own; these should not reserve disk ahead of need.
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     incoming = f"{state_folder}/arrivals"
     arrivals.write.mode("append").parquet(incoming)
     updates = (spark.readStream.schema(arrivals.schema).parquet(incoming)
