@@ -80,11 +80,11 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     copies = stored(texts.select("id", "text", digest(F.col("text")).alias("digest"))
                     .join(hits.hint("shuffle_hash"), "digest"), "copies")
     first = copies.where("id = keep_id").groupBy("digest").agg(F.min("text").alias("first_text"))
-    clashes = stored(copies.join(first, "digest").where("text <> first_text").select("digest").distinct(), "clashes")
+    clashes = stored(copies.join(first, "digest").where("text <> first_text").select("digest"), "clashes")
 
     result = prints.join(state.drop("locator"), "digest")
     if not clashes.isEmpty():
-        apart = copies.join(clashes, "digest").groupBy("text").agg(F.min("id").alias("own_id"), F.count("*").alias("own_size"))
+        apart = copies.join(clashes.distinct(), "digest").groupBy("text").agg(F.min("id").alias("own_id"), F.count("*").alias("own_size"))
         apart = apart.select(text_digest(F.col("text")).alias("text_sha256"), "own_id", "own_size")
         result = result.join(apart, "text_sha256", "left").withColumns({
             "keep_id": F.when(F.col("own_size").isNull(), F.col("keep_id")).otherwise(F.col("own_id")),
