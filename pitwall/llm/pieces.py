@@ -23,7 +23,7 @@ from pitwall.llm.mapped import MappedArrays, new_array_folder, save_array
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 DOCUMENTS_AT_ONCE = 400
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 UNKNOWN_COST = 20.0   # of each byte of a character without a piece
 
 # Where words are cut, besides before each space: so that "word" and "word." share one.
@@ -74,7 +74,8 @@ def cheapest_segments(words: DataFrame, pieces: Pieces, parts: int = 12) -> Data
     """(key, ids): the cheapest way to build each distinct word from pieces.
 
     ``words`` has a column ``word``; ``key`` is its hash. A character that is no
-    piece is spelled in bytes. Of equally cheap ways, the smallest ids win.
+    piece stands as its negative code point. Of equally cheap ways, the smallest
+    ids win.
     """
     spark = words.sparkSession
     longest = max(map(len, pieces.texts), default=1)
@@ -87,14 +88,12 @@ def cheapest_segments(words: DataFrame, pieces: Pieces, parts: int = 12) -> Data
              .select("key", "start", "length", F.substring("word", F.col("start") + 1, F.col("length")).alias("piece"))
              # A vocabulary has a fixed size, whatever the corpus.
              .join(F.broadcast(table), "piece", "left").where("id is not null or length = 1"))
-    spelled = F.transform(F.sequence(F.lit(1), F.octet_length("piece")), lambda k: F.get(
-        F.array(*map(F.lit, pieces.bytes)), F.conv(F.hex(F.substring(F.encode("piece", "UTF-8"), k, F.lit(1))), 16, 10).cast("int")))
     known = F.col("id").isNotNull()
     edges = edges.select("key", F.struct(
         (F.col("start") + F.col("length")).alias("end"), "start",
         F.when(known, F.col("cost")).otherwise(UNKNOWN_COST * F.octet_length("piece")).alias("cost"),
-        F.when(known, F.array("id")).otherwise(spelled).alias("ids")).alias("edge"))
-    grouped = edges.groupBy("key").agg(F.collect_list("edge").alias("edges"), F.max("edge.end").alias("size"))
+        F.when(known, F.col("id")).otherwise(-F.ascii("piece")).alias("id")).alias("edge"))
+    grouped = edges.groupBy("key").agg(F.collect_list("edge").alias("edges"))
 
     way = "struct<cost: double, ids: array<int>>"
     nothing = F.array(F.struct(F.lit(0.0).alias("cost"), F.array().cast("array<int>").alias("ids")).cast(way))
@@ -103,10 +102,10 @@ def cheapest_segments(words: DataFrame, pieces: Pieces, parts: int = 12) -> Data
         """Add the cheapest way to the next position to the ways to all earlier ones."""
         def extend(edge):
             before = F.get(ways, edge["start"])
-            return F.struct((before["cost"] + edge["cost"]).alias("cost"), F.concat(before["ids"], edge["ids"]).alias("ids"))
+            return F.struct((before["cost"] + edge["cost"]).alias("cost"), F.array_append(before["ids"], edge["id"]).alias("ids"))
         return F.array_append(ways, F.array_min(F.transform(F.filter("edges", lambda edge: edge["end"] == end), extend)).cast(way))
 
-    ways = F.aggregate(F.sequence(F.lit(1), F.col("size")), nothing, reach)
+    ways = F.aggregate(F.sequence(F.lit(1), F.array_max(F.transform("edges", lambda edge: edge["end"]))), nothing, reach)
     return grouped.select("key", F.element_at(ways, -1)["ids"].alias("ids"))
 
 
@@ -164,44 +163,65 @@ class Decoder:
         return b"".join(map(self.spelled.__getitem__, ids.tolist()))[1:]
 
 
+def _spelled(ids: pa.ListArray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """All ids in a row and where each list ends, with unknown characters as their bytes."""
+    values, ends = ids.flatten().to_numpy(), ids.offsets.to_numpy() - ids.offsets[0].as_py()
+    unknown = np.flatnonzero(values < 0)
+    if len(unknown):
+        spelled = [np.array([pieces.bytes[byte] for byte in chr(-values[k]).encode()], np.int32) for k in unknown]
+        sizes = np.ones(len(values), np.int64)
+        sizes[unknown] = [len(x) for x in spelled]
+        starts = np.append(0, np.cumsum(sizes))
+        longer = np.repeat(values, sizes)
+        for k, run in zip(unknown, spelled, strict=True):
+            longer[starts[k]:starts[k + 1]] = run
+        values, ends = longer, starts[ends]
+    return values, ends
+
+
 def encode_texts(docs: DataFrame, pieces: Pieces, text_column: str = "text", folder: str | None = None) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens`` to every row; null and empty texts have none.
+    """Replace the text column by ``token_ids``, ``n_tokens`` and ``round_trip``.
 
-    Columns of ``docs`` with these names are replaced. The words' ids are kept
-    in a new ``folder`` that all machines have mounted, by default in the
-    session's shared folder. The mark of a space in a text is read as a space.
+    ``round_trip`` tells whether decoding the ids gives the text again; it does
+    unless the text itself has the mark of a space, which is read as a space.
+    Null and empty texts have no ids. Other columns of ``docs`` with these names
+    are replaced. The words' ids are kept in a new ``folder`` that all machines
+    have mounted, by default in the session's shared folder.
     """
-    docs = docs.drop("token_ids", "n_tokens")
+    docs = docs.drop(*{"token_ids", "n_tokens", "round_trip"} - {text_column})
     texts = docs.select(F.col(text_column).alias("text"))
     folder, parts = new_array_folder(docs.sparkSession, "pieces", folder), max(12, texts.rdd.getNumPartitions())
 
     def save(key: tuple, table: pa.Table) -> pa.Table:
         keys = table["key"].to_numpy().view(np.uint64)
         order = np.argsort(keys)
-        ids = table["ids"].combine_chunks().take(pa.array(order))
+        ids, ends = _spelled(table["ids"].combine_chunks().take(pa.array(order)), pieces)
         number = key[0].as_py()
         save_array(folder, f"keys-{number}", keys[order])
-        save_array(folder, f"ends-{number}", ids.offsets.to_numpy())
-        save_array(folder, f"ids-{number}", ids.values.to_numpy())
+        save_array(folder, f"ends-{number}", ends)
+        save_array(folder, f"ids-{number}", ids)
         return pa.table({"words": pa.array([len(keys)], pa.int64())})
 
     # The remainder of an unsigned hash, from Spark's signed one.
     part = F.pmod(F.pmod("key", F.lit(parts)) + F.when(F.col("key") < 0, (1 << 64) % parts).otherwise(0), F.lit(parts))
     cheapest_segments(_distinct_words(texts), pieces, parts).groupBy(part.alias("part")).applyInArrow(save, "words long").agg(F.sum("words")).collect()
-    names = docs.columns
+    names = [name for name in docs.columns if name != text_column]
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        book = Codebook(folder, parts)
+        book, decoder = Codebook(folder, parts), Decoder(pieces)
         for batch in batches:
             for first in range(0, len(batch), DOCUMENTS_AT_ONCE):
                 rows = batch.slice(first, DOCUMENTS_AT_ONCE)
-                ids = book.encode(rows[text_column].to_pylist())
+                found = [text or "" for text in rows[text_column].to_pylist()]
+                ids = book.encode(found)
+                same = [decoder.decode(x) == text.encode() for x, text in zip(ids, found, strict=True)]
                 counts = np.array([len(x) for x in ids])
                 lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)).astype(np.int32)), pa.array(np.concatenate(ids)))
-                yield pa.RecordBatch.from_arrays([*rows.columns, lists, pa.array(counts)], names=[*names, "token_ids", "n_tokens"])
+                yield pa.RecordBatch.from_arrays([*(rows[name] for name in names), lists, pa.array(counts), pa.array(same)],
+                                                 names=[*names, "token_ids", "n_tokens", "round_trip"])
 
-    schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema)
-    return docs.mapInArrow(look_up, schema + "token_ids array<int>, n_tokens long")
+    schema = "".join(f"`{name}` {docs.schema[name].dataType.simpleString()}, " for name in names)
+    return docs.mapInArrow(look_up, schema + "token_ids array<int>, n_tokens long, round_trip boolean")
 
 
 def decode_texts(encoded: DataFrame, pieces: Pieces, ids_column: str = "token_ids") -> DataFrame:
@@ -228,7 +248,4 @@ def default_pieces() -> Pieces:
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every text of ``documents``, decode it and report whether it came back."""
-    pieces = default_pieces()
-    encoded = encode_texts(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"), pieces)
-    same = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return decode_texts(encoded, pieces).select("doc_id", "n_tokens", "token_ids", same.alias("round_trip"))
+    return encode_texts(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"), default_pieces())
