@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 # A lap or stop duration: "m:ss.SSS" or "s.SSS" (one or more digits of
 # minutes and seconds, seconds below 60, exactly three decimals).
-DURATION_PATTERN = r"^(?:(\d+):)?(\d+)\.(\d{3})$"
+DURATION_PATTERN = r"^(?:(\d+):)?(\d+)\.(\d{3})\z"
 
 # A race start time of day: "HH:mm:ss".
-START_TIME_PATTERN = r"^\d{2}:\d{2}:\d{2}$"
+START_TIME_PATTERN = r"^\d{2}:\d{2}:\d{2}\z"
 
 
 def duration_ms(text: Column) -> Column:

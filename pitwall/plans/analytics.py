@@ -301,10 +301,10 @@ SELECT p.race_id, p.pole_driver_id,
 FROM poles p"""
 
 
-def approx_drivers_per_season_query(spark: SparkSession, source_dir: str, lg_k: int = 12) -> DataFrame:
+def approx_drivers_per_season_query(spark: SparkSession, source_dir: str, lg_k: int = 14) -> DataFrame:
     """Approximate number of distinct drivers per season, from mergeable HLL sketches.
 
-    With ``lg_k = 12`` the relative standard error is about 1.6%; sketches of
+    With ``lg_k = 14`` the relative standard error is about 0.8%; sketches of
     up to a few hundred values keep their exact coupon lists, so small
     seasons come out exact.
     """

@@ -20,13 +20,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.rankings import standings
+from pitwall.operators.state import latest_delivery_per, latest_partitions
 from pitwall.plans.lake import (DEFAULT_SOURCE, MART_PARTITIONS, Lake, load_deliveries,
                                 processed_state)
 from pitwall.plans.marts import (CONSTRUCTOR_STANDINGS_GROUP, DRIVER_STANDINGS_GROUP,
-                                 calculated_race_results, mart_runs, race_results_current,
-                                 race_results_for_delivery, race_results_replayed)
+                                 calculated_race_results, mart_rows, mart_runs,
+                                 race_results_current)
 from pitwall.plans.state_sql import PROCESSED_STATE_SQL, STANDINGS_SQL
-from pitwall.session import fresh_dir
+from pitwall.session import fresh_dir, work_root
 from pitwall.sinks import writers
 from pitwall.sources.feeds import FEEDS
 from pitwall.sources.readers import DeliveryLog
@@ -72,23 +73,37 @@ def _standings_of(rows: DataFrame, table: str) -> DataFrame:
     return standings(rows, "race_year", STANDINGS_GROUPS[table])
 
 
-def refresh_affected_seasons(lake: Lake, file_date: str, batch: DataFrame | None = None) -> DataFrame:
-    """Recompute both standings for the seasons a delivery touched, from all their mart rows.
+def refresh_affected_seasons(lake: Lake, rows: DataFrame) -> list[int]:
+    """Recompute both standings for the seasons of some mart rows, from all their mart rows.
 
-    Seasons touched: the seasons of the mart rows delivered in ``file_date``
-    (``batch``, when the caller has those rows at hand). Only those
-    ``race_year`` partitions are read from the mart and replaced in the
-    standings. Returns the seasons.
+    The seasons are a short list, so they are collected once; only their
+    partitions are read from the mart and replaced in the standings.
     """
-    mart = lake.mart("race_results")
-    source = batch if batch is not None else mart.where(F.col("file_date") == F.lit(file_date))
-    touched = source.select(F.col("race_year").alias("__season")).distinct()
-    rows = mart.join(touched, F.col("race_year") == F.col("__season"), "left_semi")
+    touched = sorted(row[0] for row in rows.select("race_year").where("race_year is not null").distinct().collect())
+    season_rows = lake.mart("race_results").where(F.col("race_year").isin(touched))
     for table in STANDINGS_GROUPS:
-        writers.replace_partitions(_standings_of(rows, table), lake.mart_path(table), ["race_year"])
+        writers.replace_partitions(_standings_of(season_rows, table), lake.mart_path(table), ["race_year"])
     return touched
 
 
+def replace_races(lake: Lake, rows: DataFrame) -> None:
+    """Put mart rows in place of their races' older ones, and refresh their seasons.
+
+    Races that the mart holds from a newer delivery are left alone, so the order
+    of loads does not matter.
+    """
+    path = lake.mart_path("race_results")
+    if lake.has(path):
+        held = latest_delivery_per(lake.mart("race_results"), "race_id")
+        newer = (F.col("race_id") == F.col("__part")) & (F.col("__latest") > F.col("file_date"))
+        rows = rows.join(held, newer, "left_anti")
+    work_root(lake.spark)
+    rows = rows.checkpoint(eager=True)  # written and then read again for the seasons
+    writers.replace_partitions(rows, path, list(MART_PARTITIONS))
+    refresh_affected_seasons(lake, rows)
+    rebuild_calculated(lake)
+
+
 def rebuild_calculated(lake: Lake) -> None:
     """Replace ``calculated_race_results`` from the processed layer."""
     table = calculated_race_results(lake.processed("results"), lake.processed("races"),
@@ -106,12 +121,7 @@ def process_delivery(source, lake: Lake, file_date: str, data_source: str = DEFA
         return False
     loaded = load_all_feeds(source, lake, dates=[file_date], data_source=data_source, at=at)
     # The delivery's processed results are exactly the rows this load wrote.
-    mart = race_results_for_delivery(
-        loaded["results"], lake.processed("races"), lake.processed("circuits"),
-        lake.processed("drivers"), lake.processed("constructors"), file_date, at)
-    writers.replace_partitions(mart, lake.mart_path("race_results"), list(MART_PARTITIONS))
-    refresh_affected_seasons(lake, file_date, mart)
-    rebuild_calculated(lake)
+    replace_races(lake, mart_rows(loaded["results"], source, file_date, data_source, at))
     return True
 
 
@@ -126,13 +136,17 @@ def build_marts(lake: Lake, mart: DataFrame) -> None:
 
 def backfill(source, lake: Lake, dates=None, upto: str | None = None,
              data_source: str = DEFAULT_SOURCE, at=None) -> None:
-    """Load many deliveries at once, leaving both layers as date-by-date loads would."""
+    """Load many deliveries at once, leaving both layers as date-by-date loads would.
+
+    Into a lake that has marts already, only the loaded races are replaced.
+    """
     load_all_feeds(source, lake, dates=dates, upto=upto, data_source=data_source, at=at)
-    if dates is not None:
-        chosen = sorted(set(dates))
-        frames = {f: source.feed(f, dates=chosen) for f in FEEDS}
-        source = FrameSource(frames)
-    build_marts(lake, race_results_replayed(source, upto, data_source, at))
+    chosen = None if dates is None else sorted(set(dates))
+    rows = latest_partitions(mart_runs(source, max(chosen) if chosen else upto, data_source, chosen, at), "race_id")
+    if lake.has(lake.mart_path("race_results")):
+        replace_races(lake, rows)
+    else:
+        build_marts(lake, rows)
 
 
 def full_refresh(source, lake: Lake, data_source: str = DEFAULT_SOURCE, at=None) -> None:

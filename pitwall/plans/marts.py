@@ -3,7 +3,7 @@
 ``race_results`` joins each delivery's results to races, circuits, drivers
 and constructors as loaded up to that delivery. Two forms compute it:
 
-* :func:`race_results_for_delivery` - the operational per-delivery job over
+* :func:`mart_rows` - the mart rows of any results, for the per-delivery job and over
   the processed layer; it replaces the races its output holds;
 * :func:`race_results_replayed` - the mart after a whole run of deliveries
   in one declarative job: each results row is joined to the dimension
@@ -63,36 +63,19 @@ def _mart_select(df: DataFrame, at) -> DataFrame:
         _run_time(at).alias("created_date"), "race_id")
 
 
-def race_results_for_delivery(results: DataFrame, races: DataFrame, circuits: DataFrame,
-                              drivers: DataFrame, constructors: DataFrame, file_date: str,
-                              at=None) -> DataFrame:
-    """Mart rows of one delivery: its processed results joined to the current dimensions.
-
-    Rows without a match on any side (including null ids) are dropped.
-    """
-    batch = results.where(F.col("file_date") == F.lit(file_date))
-    r, c, d, k = _dimension_sides(races, circuits, drivers, constructors)
-    joined = (batch
-              .join(r, F.col("race_id") == F.col("__race_id"))
-              .join(c, F.col("__circuit_id") == F.col("__c_id"))
-              .join(d, F.col("driver_id") == F.col("__d_id"))
-              .join(k, F.col("constructor_id") == F.col("__k_id")))
-    return _mart_select(joined, at)
-
-
-def mart_runs(source, upto: str | None = None, data_source: str = DEFAULT_SOURCE,
+def mart_rows(results: DataFrame, source, upto: str | None = None, data_source: str = DEFAULT_SOURCE,
               at=None) -> DataFrame:
-    """Every output row of the per-delivery mart job, for every delivery up to ``upto``.
+    """The mart rows of processed ``results``, whenever they are loaded.
 
-    Each results row is joined to the dimension versions current at its own
-    delivery; a race has one set of rows per delivery that produced any.
+    Each row is joined to the dimension versions current at its own delivery,
+    so loading an old delivery again gives the rows it gave the first time.
+    Rows without a match on any side (including null ids) are dropped.
     """
     def versions(feed, key):
         spec = FEEDS[feed]
         rows = processed_rows(source.feed(feed, upto=upto), spec, data_source, at)
         return as_of_versions(rows, key)
 
-    results = processed_rows(source.feed("results", upto=upto), FEEDS["results"], data_source, at)
     races, circuits, drivers, constructors = _dimension_sides(
         versions("races", "race_id"), versions("circuits", "circuit_id"),
         versions("drivers", "driver_id"), versions("constructors", "constructor_id"),
@@ -104,13 +87,24 @@ def mart_runs(source, upto: str | None = None, data_source: str = DEFAULT_SOURCE
     return _mart_select(joined, at)
 
 
+def mart_runs(source, upto: str | None = None, data_source: str = DEFAULT_SOURCE, dates=None,
+              at=None) -> DataFrame:
+    """Every output row of the per-delivery mart job, for every delivery up to ``upto``.
+
+    ``dates`` limits the results to some deliveries. A race has one set of rows
+    per delivery that produced any.
+    """
+    results = processed_rows(source.feed("results", upto=upto, dates=dates), FEEDS["results"], data_source, at)
+    return mart_rows(results, source, upto, data_source, at)
+
+
 def race_results_replayed(source, upto: str | None = None, data_source: str = DEFAULT_SOURCE,
                           at=None) -> DataFrame:
     """The race results mart after running the per-delivery job for every delivery up to ``upto``.
 
     Each race keeps the rows of its last delivery whose run produced rows.
     """
-    return latest_partitions(mart_runs(source, upto, data_source, at), "race_id")
+    return latest_partitions(mart_runs(source, upto, data_source, at=at), "race_id")
 
 
 def race_results_current(results: DataFrame, races: DataFrame, circuits: DataFrame,

@@ -77,7 +77,7 @@ def validate_results_delivery_job(spark: SparkSession, source_dir: str,
     lake = Lake(spark, fresh_dir(spark, "validated"))
     writers.overwrite(failing, f"{lake.root}/quarantine/results", ["file_date"])
     load_deliveries(FrameSource({"results": passing}), lake, "results", data_source=data_source)
-    quarantine = spark.read.parquet(f"{lake.root}/quarantine/results")
+    quarantine = spark.read.schema(failing.schema).parquet(f"{lake.root}/quarantine/results")
     return quarantine.select(F.col("resultId").alias("result_id"), F.col("raceId").alias("race_id"),
                              F.col("driverId").alias("driver_id"), "file_date", "reason")
 

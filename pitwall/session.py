@@ -2,8 +2,8 @@
 
 Jobs that must write (processed tables, marts, history, stream checkpoints)
 do so under one shared folder. On a cluster that folder is the one named by
-``spark.checkpoint.dir``; only when that is unset (local runs, tests) does
-:func:`work_root` create a folder of its own and register it.
+``spark.checkpoint.dir``. In local runs and tests it may be unset;
+:func:`work_root` then creates a folder of its own and registers it.
 """
 
 from __future__ import annotations
@@ -35,15 +35,23 @@ BROADCAST_MAX_ROWS_CONF = "pitwall.broadcast.maxRows"
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def is_local(master: str) -> bool:
+    """Whether all executors run in the process of the driver."""
+    return master == "local" or master.startswith("local[")
+
+
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "pitwall", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's defaults."""
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(SESSION_DEFAULTS)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
-    # Tables stored by race have many partition folders; list them with a
-    # bounded number of tasks, each listing many folders, not one task per folder.
-    conf["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(max(8, shuffle_partitions))
+    if shuffle_partitions is None and is_local(master):
+        shuffle_partitions = 8
+    if shuffle_partitions is not None:  # else the cluster's own settings hold
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+        # Tables stored by race have many partition folders; list them with a
+        # bounded number of tasks, each listing many folders, not one task per folder.
+        conf["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(max(8, shuffle_partitions))
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -52,17 +60,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Set the runtime-changeable defaults on a session created elsewhere."""
-    for key, value in SESSION_DEFAULTS.items():
-        if key == "spark.ui.enabled":
-            continue
-        try:
-            spark.conf.set(key, value)
-        except Exception:
-            pass
-
-
 def work_root(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
@@ -77,6 +74,8 @@ def work_root(spark: SparkSession) -> str:
     if conf_dir:
         sc.setCheckpointDir(conf_dir)
         return sc.getCheckpointDir() or conf_dir
+    if not is_local(sc.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all machines share")
     local = tempfile.mkdtemp(prefix="pitwall-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local

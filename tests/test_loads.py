@@ -105,3 +105,23 @@ def test_semi_and_anti_together_give_the_left_side(spark, sf001):
         explore.circuits_without_races_query(spark, sf001))
     left = processed_state(DeliveryLog(spark, sf001), "circuits").where(F.col("circuit_id") < 70)
     assert sorted(r.circuit_id for r in both.collect()) == sorted(r.circuit_id for r in left.collect())
+
+
+MARTS = ["race_results", "driver_standings", "constructor_standings", "calculated_race_results"]
+
+
+def _marts(lake):
+    return {name: spark_rows(lake.mart(name), NO_RUNTIME(lake.mart(name))) for name in MARTS}
+
+
+def test_loading_old_deliveries_again_changes_no_mart(spark, odd):
+    log = DeliveryLog(spark, odd)
+    days = log.delivery_dates()
+    lake = Lake(spark, fresh_dir(spark, "reruns"))
+    backfill(log, lake)
+    before = _marts(lake)
+    assert before["race_results"]
+    process_delivery(log, lake, days[0])
+    assert _marts(lake) == before
+    backfill(log, lake, dates=[days[-1]])
+    assert _marts(lake) == before
