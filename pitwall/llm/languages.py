@@ -137,6 +137,8 @@ class Labeller:
         found = self._words(texts)
         lengths = np.array([len(x) for x in found])
         shares, changes = np.zeros((len(texts), len(self.field.languages))), np.zeros(len(texts), np.int64)
+        if not self.field.languages:
+            return shares, changes
         order = np.argsort(lengths, kind="stable")
         order = order[lengths[order] > 0]
         while len(order):

@@ -74,7 +74,7 @@ def cheapest_segments(words: DataFrame, pieces: Pieces, parts: int = 12) -> Data
     """(key, ids): the cheapest way to build each distinct word from pieces.
 
     ``words`` has a column ``word``; ``key`` is its hash. A character that is no
-    piece stands as its negative code point. Of equally cheap ways, the smallest
+    piece stands as -1 less its code point. Of equally cheap ways, the smallest
     ids win.
     """
     spark = words.sparkSession
@@ -92,7 +92,7 @@ def cheapest_segments(words: DataFrame, pieces: Pieces, parts: int = 12) -> Data
     edges = edges.select("key", F.struct(
         (F.col("start") + F.col("length")).alias("end"), "start",
         F.when(known, F.col("cost")).otherwise(UNKNOWN_COST * F.octet_length("piece")).alias("cost"),
-        F.when(known, F.col("id")).otherwise(-F.ascii("piece")).alias("id")).alias("edge"))
+        F.when(known, F.col("id")).otherwise(-1 - F.ascii("piece")).alias("id")).alias("edge"))
     grouped = edges.groupBy("key").agg(F.collect_list("edge").alias("edges"))
 
     way = "struct<cost: double, ids: array<int>>"
@@ -168,7 +168,7 @@ def _spelled(ids: pa.ListArray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]
     values, ends = ids.flatten().to_numpy(), ids.offsets.to_numpy() - ids.offsets[0].as_py()
     unknown = np.flatnonzero(values < 0)
     if len(unknown):
-        spelled = [np.array([pieces.bytes[byte] for byte in chr(-values[k]).encode()], np.int32) for k in unknown]
+        spelled = [np.array([pieces.bytes[byte] for byte in chr(-1 - values[k]).encode()], np.int32) for k in unknown]
         sizes = np.ones(len(values), np.int64)
         sizes[unknown] = [len(x) for x in spelled]
         starts = np.append(0, np.cumsum(sizes))
