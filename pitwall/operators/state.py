@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.session import broadcast_max_rows
+from pitwall.session import broadcast_max_bytes, work_root
 
 
 def up_to(df: DataFrame, upto: str | None, version_col: str = "file_date") -> DataFrame:
@@ -28,30 +28,30 @@ def up_to(df: DataFrame, upto: str | None, version_col: str = "file_date") -> Da
     return df if upto is None else df.where(F.col(version_col) <= F.lit(upto))
 
 
-def bounded(df: DataFrame, max_rows: int | None = None) -> tuple[DataFrame, bool]:
+def bounded(df: DataFrame, max_bytes: int | None = None) -> tuple[DataFrame, bool]:
     """Materialise a computed side once and report whether it is small.
 
     The side is checkpointed to the shared folder (cutting its lineage, so the
-    check does not recompute it) and counted. Returns the checkpointed frame
-    and whether it has at most ``max_rows`` rows.
+    check does not recompute it) and measured by the length of its rows as
+    JSON text, which is above their size in memory for short values.
     """
     spark = df.sparkSession
-    limit = max_rows if max_rows is not None else broadcast_max_rows(spark)
-    from pitwall.session import work_root
+    limit = max_bytes if max_bytes is not None else broadcast_max_bytes(spark)
     work_root(spark)
     df = df.checkpoint(eager=True)
-    return df, df.limit(limit + 1).count() <= limit
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return df, (size or 0) <= limit
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int | None = None) -> DataFrame:
-    """Join ``big`` with a side expected to be small.
+               max_bytes: int | None = None) -> DataFrame:
+    """Join ``big`` with an aggregate expected to be small, whose size the planner cannot know.
 
-    The small side is broadcast only after its row count has been checked
-    against the bound; beyond it the join is left to the planner, which
-    shuffles both sides and splits skewed keys adaptively.
+    It is broadcast only after its size in bytes has been checked against the
+    bound; beyond it the join is left to the planner, which shuffles both sides
+    and splits skewed keys adaptively.
     """
-    small, fits = bounded(small, max_rows)
+    small, fits = bounded(small, max_bytes)
     return big.join(F.broadcast(small) if fits else small, on, how)
 
 
@@ -65,7 +65,7 @@ def latest_delivery_per(df: DataFrame, part_col: str, version_col: str = "file_d
 
 
 def latest_partitions(df: DataFrame, part_col: str, version_col: str = "file_date",
-                      max_rows: int | None = None) -> DataFrame:
+                      max_bytes: int | None = None) -> DataFrame:
     """Keep, for each value of ``part_col``, exactly the rows of its latest delivery.
 
     Earlier deliveries of a partition disappear entirely, including rows the
@@ -74,7 +74,7 @@ def latest_partitions(df: DataFrame, part_col: str, version_col: str = "file_dat
     """
     latest = latest_delivery_per(df, part_col, version_col)
     cond = F.col(part_col).eqNullSafe(F.col("__part")) & (F.col(version_col) == F.col("__latest"))
-    return join_small(df, latest, cond, "left_semi", max_rows)
+    return join_small(df, latest, cond, "left_semi", max_bytes)
 
 
 def latest_rows(df: DataFrame, key: str, version_col: str = "file_date") -> DataFrame:
@@ -112,17 +112,17 @@ def current_at(version_col: Column, valid_from: Column, valid_to: Column) -> Col
 
 
 def join_as_of(facts: DataFrame, versions: DataFrame, fact_key: str, version_key: str,
-               fact_version: str = "file_date", how: str = "inner",
-               max_rows: int | None = None) -> DataFrame:
+               fact_version: str = "file_date", how: str = "inner") -> DataFrame:
     """Join each fact row to the dimension version current at its delivery.
 
     ``versions`` comes from :func:`as_of_versions`; its columns other than the
     key should already carry their output names. The equality on the id is
-    the join key; the delivery range is a residual filter.
+    the join key; the delivery range is a residual filter. The planner picks the
+    kind of join from the dimension's size.
     """
     cond = (F.col(fact_key) == F.col(version_key)) & current_at(
         F.col(fact_version), F.col("__valid_from"), F.col("__valid_to"))
-    joined = join_small(facts, versions, cond, how, max_rows)
+    joined = facts.join(versions, cond, how)
     return joined.drop("__valid_from", "__valid_to")
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.timing import duration_ms
 from pitwall.operators.extremes import rows_at_group_min
-from pitwall.operators.state import join_small
 from pitwall.plans.lake import processed_state
 from pitwall.plans.state_sql import PROCESSED_STATE_SQL
 from pitwall.sources.readers import DeliveryLog
@@ -92,9 +91,9 @@ def circuit_lap_records_query(spark: SparkSession, source_dir: str) -> DataFrame
                                              "circuit_id")
     circuits = _state(spark, source_dir, "circuits").select(
         F.col("circuit_id").alias("__circuit_id"), F.col("name").alias("circuit_name"))
-    placed = join_small(laps, races, F.col("race_id") == F.col("__race_id"))
+    placed = laps.join(races, F.col("race_id") == F.col("__race_id"))
     records = rows_at_group_min(placed, "circuit_id", "milliseconds", "record_ms")
-    named = join_small(records, circuits, F.col("circuit_id") == F.col("__circuit_id"))
+    named = records.join(circuits, F.col("circuit_id") == F.col("__circuit_id"))
     return named.select("circuit_id", "circuit_name", "record_ms", "race_id", "race_year",
                         "driver_id", "lap").dropDuplicates(["circuit_id", *LAP_KEY])
 
@@ -157,7 +156,7 @@ def approx_lap_time_quantiles_query(spark: SparkSession, source_dir: str,
     """
     laps = _laps(spark, source_dir)
     races = _races(spark, source_dir).select(F.col("race_id").alias("__race_id"), "circuit_id")
-    placed = join_small(laps, races, F.col("race_id") == F.col("__race_id"))
+    placed = laps.join(races, F.col("race_id") == F.col("__race_id"))
     q = F.percentile_approx("milliseconds", [0.5, 0.9], accuracy)
     return placed.groupBy("circuit_id").agg(F.count(F.lit(1)).alias("laps"), q.alias("__q")).select(
         "circuit_id", "laps", F.col("__q")[0].alias("p50_ms"), F.col("__q")[1].alias("p90_ms"))
@@ -241,7 +240,7 @@ def driver_career_summary_query(spark: SparkSession, source_dir: str) -> DataFra
     res = _results(spark, source_dir)
     races = _races(spark, source_dir).select(F.col("race_id").alias("__race_id"), "race_year")
     drivers = _state(spark, source_dir, "drivers").select(F.col("driver_id").alias("__d_id"), "name")
-    placed = join_small(res, races, F.col("race_id") == F.col("__race_id"))
+    placed = res.join(races, F.col("race_id") == F.col("__race_id"))
     career = placed.groupBy("driver_id").agg(
         F.count_distinct("race_id").alias("starts"),
         F.count_if(F.col("position") == 1).alias("wins"),
@@ -250,7 +249,7 @@ def driver_career_summary_query(spark: SparkSession, source_dir: str) -> DataFra
         F.count_distinct("race_year").alias("seasons"),
         F.min("race_year").alias("first_season"),
         F.max("race_year").alias("last_season"))
-    named = join_small(career, drivers, F.col("driver_id") == F.col("__d_id"), "left")
+    named = career.join(drivers, F.col("driver_id") == F.col("__d_id"), "left")
     return named.select("driver_id", "name", "starts", "wins", "podiums", "total_points", "seasons",
                         "first_season", "last_season")
 
@@ -310,7 +309,7 @@ def approx_drivers_per_season_query(spark: SparkSession, source_dir: str, lg_k:
     """
     res = _state(spark, source_dir, "results").where(F.col("driver_id").isNotNull())
     races = _races(spark, source_dir).select(F.col("race_id").alias("__race_id"), "race_year")
-    placed = join_small(res, races, F.col("race_id") == F.col("__race_id"))
+    placed = res.join(races, F.col("race_id") == F.col("__race_id"))
     return placed.groupBy("race_year").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("driver_id", lg_k)).alias("approx_drivers"))
 
@@ -335,7 +334,7 @@ def _season_totals(spark: SparkSession, source_dir: str):
     """
     res = _results(spark, source_dir)
     race_days = _race_days(DeliveryLog(spark, source_dir).feed("races"))
-    placed = join_small(res, race_days, F.col("race_id") == F.col("__race_id"))
+    placed = res.join(race_days, F.col("race_id") == F.col("__race_id"))
     daily = placed.groupBy("race_year", "driver_id", "race_date").agg(F.sum("points").alias("__pts"))
     w_run = (Window.partitionBy("race_year", "driver_id").orderBy("race_date")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -432,11 +431,11 @@ def constructor_reliability_query(spark: SparkSession, source_dir: str) -> DataF
     races = _races(spark, source_dir).select(F.col("race_id").alias("__race_id"), "race_year")
     teams = _state(spark, source_dir, "constructors").select(
         F.col("constructor_id").alias("__k_id"), F.col("name").alias("team_name"))
-    placed = join_small(res, races, F.col("race_id") == F.col("__race_id"))
+    placed = res.join(races, F.col("race_id") == F.col("__race_id"))
     per_team = placed.groupBy("race_year", "constructor_id").agg(
         F.count(F.lit(1)).alias("starts"),
         F.count_if(F.col("position").isNull()).alias("not_classified"))
-    named = join_small(per_team, teams, F.col("constructor_id") == F.col("__k_id"), "left")
+    named = per_team.join(teams, F.col("constructor_id") == F.col("__k_id"), "left")
     return named.select("race_year", "constructor_id", "team_name", "starts", "not_classified",
                         (F.col("not_classified") / F.col("starts")).alias("not_classified_share"))
 

@@ -70,8 +70,7 @@ def race_results_season_copy_job(spark: SparkSession, source_dir: str, season: i
     at ``external_path`` and filled by an append aligned by column name.
     Returns the managed copy.
     """
-    mart = race_results_replayed(DeliveryLog(spark, source_dir))
-    rows = mart.where(F.col("race_year") == season).select(*SEASON_COPY_COLUMNS)
+    rows = race_results_replayed(DeliveryLog(spark, source_dir), seasons=[season]).select(*SEASON_COPY_COLUMNS)
     database = catalog.new_database(spark, "presentation")
     managed = f"{database}.race_results_{season}"
     external = f"{database}.race_results_{season}_ext"

@@ -88,23 +88,29 @@ def mart_rows(results: DataFrame, source, upto: str | None = None, data_source:
 
 
 def mart_runs(source, upto: str | None = None, data_source: str = DEFAULT_SOURCE, dates=None,
-              at=None) -> DataFrame:
+              at=None, seasons=None) -> DataFrame:
     """Every output row of the per-delivery mart job, for every delivery up to ``upto``.
 
-    ``dates`` limits the results to some deliveries. A race has one set of rows
-    per delivery that produced any.
+    ``dates`` limits the results to some deliveries, ``seasons`` to races that
+    any delivery placed in these seasons. A race has one set of rows per delivery
+    that produced any.
     """
     results = processed_rows(source.feed("results", upto=upto, dates=dates), FEEDS["results"], data_source, at)
+    if seasons is not None:
+        races = processed_rows(source.feed("races", upto=upto), FEEDS["races"], data_source, at)
+        results = results.join(races.where(F.col("race_year").isin(list(seasons))).select("race_id"), "race_id", "left_semi")
     return mart_rows(results, source, upto, data_source, at)
 
 
 def race_results_replayed(source, upto: str | None = None, data_source: str = DEFAULT_SOURCE,
-                          at=None) -> DataFrame:
+                          at=None, seasons=None) -> DataFrame:
     """The race results mart after running the per-delivery job for every delivery up to ``upto``.
 
-    Each race keeps the rows of its last delivery whose run produced rows.
+    Each race keeps the rows of its last delivery whose run produced rows. With
+    ``seasons``, only these seasons' races are joined and returned.
     """
-    return latest_partitions(mart_runs(source, upto, data_source, at=at), "race_id")
+    mart = latest_partitions(mart_runs(source, upto, data_source, at=at, seasons=seasons), "race_id")
+    return mart if seasons is None else mart.where(F.col("race_year").isin(list(seasons)))
 
 
 def race_results_current(results: DataFrame, races: DataFrame, circuits: DataFrame,

@@ -129,7 +129,7 @@ def referential_check_query(spark: SparkSession, source_dir: str) -> DataFrame:
     counts = []
     for feed, ref, col, dim, dim_col in REFERENCE_PAIRS:
         ids = states[dim].select(F.col(dim_col).alias("__ref")).distinct()
-        orphans = join_small(states[feed].select(col), ids, F.col(col) == F.col("__ref"), "left_anti")
+        orphans = states[feed].select(col).join(ids, F.col(col) == F.col("__ref"), "left_anti")
         counts.append(orphans.agg(F.count(F.lit(1)).alias("orphan_rows"))
                       .select(F.lit(feed).alias("feed"), F.lit(ref).alias("reference"), "orphan_rows"))
     return reduce(DataFrame.unionByName, counts)

@@ -183,8 +183,7 @@ TOP_TEAM_TREND_SQL = _trend_sql("team_name", "team_rank", 100, 5)
 
 def season_summary_report(spark: SparkSession, source_dir: str, seasons=(2019, 2020)) -> DataFrame:
     """Per season and driver across teams: points, distinct race names, rank by points."""
-    mart = race_results_replayed(DeliveryLog(spark, source_dir))
-    mart = mart.where(F.col("race_year").isin(list(seasons)))
+    mart = race_results_replayed(DeliveryLog(spark, source_dir), seasons=seasons)
     ranked = points_rank(mart, "race_year", ["driver_name"], "points", "race_name")
     return ranked.select("race_year", "driver_name", "sum_points", "number_of_races", "rank")
 
@@ -199,7 +198,7 @@ GROUP BY race_year, driver_name"""
 
 def season_totals_report(spark: SparkSession, source_dir: str, season: int = 2020) -> DataFrame:
     """Headline numbers of one season's race results."""
-    mart = race_results_replayed(DeliveryLog(spark, source_dir)).where(F.col("race_year") == season)
+    mart = race_results_replayed(DeliveryLog(spark, source_dir), seasons=[season])
     return mart.agg(F.count(F.lit(1)).alias("row_count"),
                     F.count("race_name").alias("named_rows"),
                     F.count_distinct("race_name").alias("distinct_race_names"),
@@ -219,7 +218,7 @@ def race_results_for_year_report(spark: SparkSession, source_dir: str, season=20
     """
     if isinstance(season, bool) or not isinstance(season, int):
         raise TypeError(f"season must be an integer, not {season!r}")
-    mart = race_results_replayed(DeliveryLog(spark, source_dir))
+    mart = race_results_replayed(DeliveryLog(spark, source_dir), seasons=[season])
     view = f"race_results_{fresh_dir(spark, 'v').rsplit('-', 1)[-1]}"
     mart.createOrReplaceTempView(view)
     out = spark.sql(f"SELECT race_id, race_year, race_name, driver_name, constructors_name, "
@@ -237,7 +236,7 @@ def compare_seasons_report(spark: SparkSession, source_dir: str, season_a: int =
                            season_b: int = 2020) -> DataFrame:
     """Who stayed, left or arrived between two seasons' driver standings, by name."""
     from pitwall.operators.compare import compare_by_key
-    table = standings_of(race_results_replayed(DeliveryLog(spark, source_dir)), "driver")
+    table = standings_of(race_results_replayed(DeliveryLog(spark, source_dir), seasons=[season_a, season_b]), "driver")
     return compare_by_key(table, "race_year", season_a, season_b, "driver_name")
 
 

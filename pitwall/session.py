@@ -30,9 +30,9 @@ SESSION_DEFAULTS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
-# Largest number of rows a computed side may have and still be broadcast.
-BROADCAST_MAX_ROWS_CONF = "pitwall.broadcast.maxRows"
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+# Largest size in bytes that a computed side may have and still be broadcast.
+BROADCAST_MAX_BYTES_CONF = "pitwall.broadcast.maxBytes"
+DEFAULT_BROADCAST_MAX_BYTES = 64 << 20
 
 
 def is_local(master: str) -> bool:
@@ -87,9 +87,9 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_max_rows(spark: SparkSession) -> int:
-    value = spark.conf.get(BROADCAST_MAX_ROWS_CONF, None)
-    return int(value) if value else DEFAULT_BROADCAST_MAX_ROWS
+def broadcast_max_bytes(spark: SparkSession) -> int:
+    value = spark.conf.get(BROADCAST_MAX_BYTES_CONF, None)
+    return int(value) if value else DEFAULT_BROADCAST_MAX_BYTES
 
 
 def local_path(path: str) -> str:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from conftest import spark_rows
+from pitwall.operators.state import bounded
 from pitwall.plans.lake import Lake, load_deliveries, processed_state
 from pitwall.plans.loads import FrameSource, backfill, process_delivery
+from pitwall.plans.marts import race_results_replayed
 from pitwall.session import fresh_dir
 from pitwall.sinks.writers import partition_column_last, replace_partitions
 from pitwall.sources.feeds import FEEDS
@@ -125,3 +127,28 @@ def test_loading_old_deliveries_again_changes_no_mart(spark, odd):
     assert _marts(lake) == before
     backfill(log, lake, dates=[days[-1]])
     assert _marts(lake) == before
+
+
+def test_one_season_is_that_part_of_the_whole_mart(spark, sf001):
+    log = DeliveryLog(spark, sf001)
+    frames = {feed: log.feed(feed) for feed in FEEDS}
+    race = frames["races"].where("year = 2020").agg(F.max("raceId")).first()[0]
+
+    def again(feed):
+        return frames[feed].where(F.col("raceId") == race).withColumn("file_date", F.lit(log.delivery_dates()[-1]))
+
+    # Made up for the test: the last delivery moves a race from 2020 to 2019.
+    moved = FrameSource(frames | {"results": frames["results"].unionByName(again("results")),
+                                  "races": frames["races"].unionByName(again("races").withColumn("year", F.lit(2019)))})
+    whole = race_results_replayed(moved)
+    assert whole.where((F.col("race_id") == race) & (F.col("race_year") == 2019)).count()
+    for season in (2019, 2020):
+        part = race_results_replayed(moved, seasons=[season])
+        assert spark_rows(part, NO_RUNTIME(part)) == spark_rows(whole.where(F.col("race_year") == season), NO_RUNTIME(whole))
+
+
+def test_small_sides_are_measured_in_bytes(spark):
+    wide = spark.range(10).select("id", F.repeat(F.lit("x"), 1000).alias("text"))
+    assert bounded(wide, 20_000)[1]
+    assert not bounded(wide, 10_000)[1]
+    assert bounded(wide.where("false"), 0)[1]
