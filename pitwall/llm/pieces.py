@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pitwall.llm.mapped import MappedArrays, new_array_folder, save_array
+from pitwall.llm.store import bound_batches
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
@@ -186,8 +187,10 @@ def encode_texts(docs: DataFrame, pieces: Pieces, text_column: str = "text", fol
     unless the text itself has the mark of a space, which is read as a space.
     Null and empty texts have no ids. Other columns of ``docs`` with these names
     are replaced. The words' ids are kept in a new ``folder`` that all machines
-    have mounted, by default in the session's shared folder.
+    have mounted, by default in the session's shared folder. The session's Arrow
+    batches are lowered to a thousand rows, if they are larger.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.drop(*{"token_ids", "n_tokens", "round_trip"} - {text_column})
     texts = docs.select(F.col(text_column).alias("text"))
     folder, parts = new_array_folder(docs.sparkSession, "pieces", folder), max(12, texts.rdd.getNumPartitions())

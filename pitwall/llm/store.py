@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.session import fresh_dir
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXTS_AT_ONCE = 1000
+
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared one and read it back.
@@ -17,3 +20,13 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = fresh_dir(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batches to ``TEXTS_AT_ONCE`` rows, if they are larger.
+
+    Each running task holds a batch outside Spark's heap, and whole texts make
+    batches of Spark's own default size too large for small executors.
+    """
+    if not 0 < int(spark.conf.get(BATCH_ROWS)) <= TEXTS_AT_ONCE:
+        spark.conf.set(BATCH_ROWS, TEXTS_AT_ONCE)
