@@ -2,8 +2,8 @@
 
 Column names and thresholds are arguments; the racing defaults live in
 ``pitwall.plans``. Ranks follow SQL ``rank``: ties share a rank and leave a
-gap (1, 1, 3). Every ranking runs after aggregation, so the windows see one
-row per competitor, never the raw rows.
+gap (1, 1, 3). Every ranking runs after aggregation, on one row per
+competitor, and no task ranks a whole season or table (:func:`add_rank`).
 """
 
 from __future__ import annotations
@@ -11,6 +11,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.session import work_root
+
+
+def add_rank(df: DataFrame, order: list[str], rank_name: str, within: str | None = None) -> DataFrame:
+    """Add the rank by ``order``, each column descending, within each value of ``within`` or overall.
+
+    Rows are dealt into ranges of that order, so equal rows share a range. A
+    row's rank is its rank in the range plus the number of rows in earlier ranges
+    of its group. Null values of ``within`` form a group of their own.
+    """
+    falling = [F.col(name).desc() for name in order]
+    work_root(df.sparkSession)
+    # Stored once: dealing the rows again could draw other ranges.
+    dealt = (df.withColumn("__group", F.col(within) if within else F.lit(0))
+             .repartitionByRange("__group", *falling)
+             .withColumn("__range", F.spark_partition_id()).checkpoint())
+    earlier = Window.partitionBy("__group").orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = dealt.groupBy("__group", "__range").agg(F.count(F.lit(1)).alias("__size"))
+    before = sizes.select(F.col("__group").alias("__of"), F.col("__range").alias("__in"),
+                          F.coalesce(F.sum("__size").over(earlier), F.lit(0)).alias("__before"))
+    here = F.rank().over(Window.partitionBy("__group", "__range").orderBy(*falling))
+    ranked = dealt.withColumn("__here", here).join(
+        before, F.col("__group").eqNullSafe(F.col("__of")) & (F.col("__range") == F.col("__in")))
+    return ranked.select(*df.columns, (F.col("__before") + F.col("__here")).cast("int").alias(rank_name))
+
 
 def standings(df: DataFrame, season: str, group: list[str], points: str = "points",
               position: str = "position", rank_name: str = "rank") -> DataFrame:
@@ -23,8 +48,7 @@ def standings(df: DataFrame, season: str, group: list[str], points: str = "point
     agg = df.groupBy(season, *group).agg(
         F.sum(points).alias("total_points"),
         F.count_if(F.col(position) == 1).alias("win_count"))
-    w = Window.partitionBy(season).orderBy(F.col("total_points").desc(), F.col("win_count").desc())
-    ranked = agg.withColumn(rank_name, F.rank().over(w))
+    ranked = add_rank(agg, ["total_points", "win_count"], rank_name, within=season)
     return ranked.select(*group, "total_points", "win_count", rank_name, season)
 
 
@@ -34,8 +58,7 @@ def points_rank(df: DataFrame, season: str, group: list[str], points: str, disti
     """Per season and group: summed points, distinct count and rank by points alone."""
     agg = df.groupBy(season, *group).agg(
         F.sum(points).alias(sum_name), F.count_distinct(distinct_of).alias(count_name))
-    w = Window.partitionBy(season).orderBy(F.col(sum_name).desc())
-    return agg.withColumn(rank_name, F.rank().over(w))
+    return add_rank(agg, [sum_name], rank_name, within=season)
 
 
 def dominance(df: DataFrame, key: str, score: str = "calculated_points",
@@ -58,11 +81,9 @@ def ranked_dominance(df: DataFrame, key: str, rank_name: str, score: str = "calc
     """:func:`dominance` plus a global rank by mean score among the kept groups.
 
     The threshold applies before ranking, so removed groups take no rank.
-    The rank window has no partition key; it sees one row per kept group.
     """
     kept = dominance(df, key, score, min_rows, inclusive)
-    w = Window.orderBy(F.col("avg_points").desc())
-    return kept.withColumn(rank_name, F.rank().over(w)).orderBy(F.col(rank_name), F.col(key))
+    return add_rank(kept, ["avg_points"], rank_name).orderBy(rank_name, key)
 
 
 def top_k_trend(df: DataFrame, ranking: DataFrame, key: str, rank_name: str, k: int,

@@ -424,10 +424,11 @@ def constructor_reliability_query(spark: SparkSession, source_dir: str) -> DataF
     """Per team and season: starts, starts not classified and their share.
 
     A start is a result row of the state (each result id once) in a known
-    race; it is not classified when its position is null (retired,
-    disqualified, not classified and the like).
+    race, except for entries withdrawn before it (W) or not qualified (F). It is
+    not classified when its position is null (retired, disqualified and the like).
     """
-    res = _results(spark, source_dir)
+    started = ~F.coalesce("position_text", F.lit("")).isin("W", "F")
+    res = _results(spark, source_dir).where(started)
     races = _races(spark, source_dir).select(F.col("race_id").alias("__race_id"), "race_year")
     teams = _state(spark, source_dir, "constructors").select(
         F.col("constructor_id").alias("__k_id"), F.col("name").alias("team_name"))
@@ -444,7 +445,8 @@ CONSTRUCTOR_RELIABILITY_SQL = PROCESSED_STATE_SQL + """,
 res AS (SELECT DISTINCT ON (result_id) * FROM p_results),
 per AS (SELECT r.race_year, res.constructor_id, count(*) AS starts,
                count(*) FILTER (WHERE res.position IS NULL) AS not_classified
-        FROM res JOIN p_races r ON res.race_id = r.race_id GROUP BY ALL)
+        FROM res JOIN p_races r ON res.race_id = r.race_id
+        WHERE coalesce(res.position_text, '') NOT IN ('W', 'F') GROUP BY ALL)
 SELECT per.race_year, per.constructor_id, c.name AS team_name, per.starts, per.not_classified,
        per.not_classified / per.starts AS not_classified_share
 FROM per LEFT JOIN p_constructors c ON per.constructor_id = c.constructor_id"""

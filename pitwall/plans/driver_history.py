@@ -105,7 +105,7 @@ def drivers_as_of_version_job(spark: SparkSession, source_dir: str, version: int
 
 
 def drivers_as_of_time_job(spark: SparkSession, source_dir: str,
-                           at: datetime.datetime = datetime.datetime(2021, 6, 1)) -> DataFrame:
+                           at: datetime.datetime = datetime.datetime(2021, 6, 1, tzinfo=datetime.timezone.utc)) -> DataFrame:
     """The merge target after the last version at or before ``at`` (UTC)."""
     return build_driver_history(spark, source_dir).state(at=at)
 

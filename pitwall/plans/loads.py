@@ -163,15 +163,10 @@ def full_refresh(source, lake: Lake, data_source: str = DEFAULT_SOURCE, at=None)
 
 def table_counts(lake: Lake) -> DataFrame:
     """Row count of every table of both layers (repeats counted)."""
-    spark = lake.spark
-    rows = []
-    for feed in PROCESSED_TABLES:
-        path = lake.processed_path(feed)
-        rows.append((feed, spark.read.parquet(path).count() if lake.has(path) else 0))
-    for table in MART_TABLES:
-        path = lake.mart_path(table)
-        rows.append((table, spark.read.parquet(path).count() if lake.has(path) else 0))
-    return spark.createDataFrame(rows, "table_name STRING, row_count BIGINT")
+    held = {feed: lake.processed(feed) for feed in PROCESSED_TABLES if lake.has(lake.processed_path(feed))}
+    held |= {table: lake.mart(table) for table in MART_TABLES if lake.has(lake.mart_path(table))}
+    rows = [(name, held[name].count() if name in held else 0) for name in PROCESSED_TABLES + MART_TABLES]
+    return lake.spark.createDataFrame(rows, "table_name STRING, row_count BIGINT")
 
 
 # -- jobs over a folder of delivered feeds ------------------------------------
