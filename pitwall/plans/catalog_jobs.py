@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from pitwall.plans.state_sql import RACE_RESULTS_MART_SQL
 from pitwall.session import fresh_dir
 from pitwall.sinks import catalog
 from pitwall.sources.feeds import FEEDS
-from pitwall.sources.readers import DeliveryLog
+from pitwall.sources.readers import DATE_IN_PATH, DeliveryLog
 
 
 def register_raw_tables(spark: SparkSession, source: DeliveryLog, database: str) -> dict[str, str]:
@@ -27,6 +29,7 @@ def register_delivery_folder_tables(spark: SparkSession, root: str, delivery: st
                                    database: str) -> dict[str, str]:
     """Register one dated delivery folder's files as external tables, feed by feed.
 
+    The ``delivery`` ``*`` stands for all of them.
     CSV feeds bind by position with or without a header; JSON feeds read
     one object per line or whole multi-line documents. Dropping a table
     keeps the delivered files.
@@ -42,6 +45,32 @@ def register_delivery_folder_tables(spark: SparkSession, root: str, delivery: st
     return names
 
 
+def profile_raw_folders(spark: SparkSession, root: str) -> DataFrame:
+    """Profile every column of all delivered files, read in place through raw tables.
+
+    One row per feed and column, with the rows, nulls, ``\\N`` placeholders and
+    distinct values. The folder's date counts as column ``file_date``; structs are
+    profiled field by field. A feed without rows has none here.
+    """
+    tables = register_delivery_folder_tables(spark, root, "*", catalog.new_database(spark, "raw"))
+    profiles = []
+    for feed, name in tables.items():
+        rows = spark.table(name)
+        fields = [(f.name, f.dataType) for f in rows.schema if f.dataType.typeName() != "struct"]
+        fields += [(f"{f.name}.{g.name}", g.dataType) for f in rows.schema if f.dataType.typeName() == "struct" for g in f.dataType]
+        cells = [F.struct(F.lit(column).alias("column_name"), F.col(column).cast("string").alias("value"),
+                          F.lit(kind.typeName() == "string").alias("text")) for column, kind in fields]
+        date = F.regexp_extract("_metadata.file_path", DATE_IN_PATH, 1)
+        cells.append(F.struct(F.lit("file_date").alias("column_name"), date.alias("value"), F.lit(True).alias("text")))
+        # Equal values are counted before the shuffle, so a frequent one is no hot key.
+        values = rows.select(F.inline(F.array(*cells))).groupBy("column_name", "value", "text").agg(F.count(F.lit(1)).alias("n"))
+        of = lambda condition: F.sum(F.when(condition, F.col("n")).otherwise(0))
+        profiles.append(values.groupBy(F.lit(feed).alias("feed"), "column_name").agg(
+            F.sum("n").alias("row_count"), of(F.col("value").isNull()).alias("null_count"),
+            of(F.col("text") & (F.col("value") == "\\N")).alias("placeholder_count"), F.count("value").alias("distinct_count")))
+    return reduce(DataFrame.unionAll, profiles)
+
+
 def raw_results_table_job(spark: SparkSession, source_dir: str, delivery: str | None = None) -> DataFrame:
     """One delivery of the results feed, read through its raw catalog table.
 
