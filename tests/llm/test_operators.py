@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -103,6 +104,36 @@ def test_language_model_probabilities_sum_to_one(spark, tmp_path):
     assert abs(total - 1) < 1e-9
 
 
+def test_language_model_equals_plain_word_triples(spark, tmp_path):
+    texts = ["x a b", "y a c", "x a b x a b", "y a c d", "a", "", "x a d"] + ["x a b"] * 300
+    model = language_model.train(table(spark, texts), folder=str(tmp_path / "model"))
+    triples, pairs, words = Counter(), Counter(), Counter()
+    for text in texts:
+        run = ["<", *text.split(), ">"]
+        triples.update(zip(run, run[1:], run[2:]))
+        pairs[tuple(run[:2])] += 1
+    pairs.update((b, c) for _, b, c in triples)
+    words.update(b for _, b in pairs)
+
+    def smoothed(counts, context, word, discounts, shorter):
+        after = [count for run, count in counts.items() if run[:-1] == context]
+        count = counts[*context, word]
+        left = sum(discounts[min(count, 3)] for count in after)
+        return (count - discounts[min(count, 3)] + left * shorter) / sum(after) if after else shorter
+
+    def chance(first, second, word):
+        left = sum(model.word_discounts[min(count, 3)] for count in words.values())
+        alone = (words[word] - model.word_discounts[min(words[word], 3)] + left / (len(words) + 1)) / len(pairs)
+        pair = smoothed(pairs, (second,), word, model.pair_discounts, alone)
+        return smoothed(triples, (first, second), word, model.triple_discounts, pair) if first else pair
+
+    asked = ["x a b", "y a b", "x a c", "y a c d", "", "new a b", "b x new"]
+    found = language_model.score_texts(table(spark, asked).select("doc_id", "text"), model).orderBy("doc_id").collect()
+    for text, row in zip(asked, found, strict=True):
+        run = [None, "<", *text.split(), ">"]
+        assert row.score == pytest.approx(sum(math.log10(chance(*three)) for three in zip(run, run[1:], run[2:])))
+
+
 def test_pieces_are_the_cheapest_and_decode_to_the_text(spark, tmp_path):
     texts = ["▁a", "a", "b", "ab", "ba", "aba", "▁"]
     costs = [1.0, 2.0, 2.5, 3.0, 2.9, 4.1, 3.5]
