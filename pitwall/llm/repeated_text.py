@@ -9,29 +9,34 @@ one anchor come together in a task, which finds their repeated passages in a suf
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from pitwall.llm.grouped import whole_groups
 from pitwall.llm.store import bound_batches, stored
 from pitwall.llm.suffixes import repeated_starts
 from pitwall.llm.wanted import has_bit, slot, wanted_bits
 from pitwall.llm.words import chunks, mix
 
 LENGTH = 400
-ANCHOR_SHARE = 4            # an anchor has a quarter of a passage's bytes
-BLOCK = 1 << 18             # bytes of text that are hashed at once
-COMPARED_AT_ONCE = 1_000_000
+ANCHOR_SHARE = 10           # an anchor has a tenth of a passage's bytes
+BLOCK = 1 << 14             # bytes of text that are hashed at once, so that their hashes stay in a fast cache
+COMPARED_AT_ONCE = 300_000
+LARGEST_GROUP = 1_000_000   # bytes of different pieces that one anchor may bring into a task
 BYTES_PER_TASK = 4_000_000  # of pieces to compare; a task takes some seconds for them
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = pow(int(_BASE), -1, 1 << 64)
 _VALUES = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
 _PLACES = "anchor long, piece long, start int, size int, places int"
 
 
-def _powers(base: int, count: int) -> np.ndarray:
-    steps = np.full(count, base, np.uint64)
+@lru_cache(4)
+def _powers(base: int, bits: int) -> np.ndarray:
+    steps = np.full(1 << bits, base, np.uint64)
     steps[0] = 1
     return np.multiply.accumulate(steps)
 
@@ -56,8 +61,8 @@ def cut_pieces(data: np.ndarray, offsets: np.ndarray, length: int, anchor: int)
     size = len(data)
     if size < length:
         return tuple(np.zeros(0, np.int64) for _ in range(6))
-    inverses = _powers(pow(int(_BASE), -1, 1 << 64), size)
-    total = np.append(np.uint64(0), np.cumsum(_VALUES[data] * _powers(int(_BASE), size)))
+    inverses = _powers(_INVERSE, size.bit_length())
+    total = np.append(np.uint64(0), np.cumsum(_VALUES[data] * _powers(int(_BASE), size.bit_length())[:size]))
     grams = mix((total[anchor:] - total[:-anchor]) * inverses[:size - anchor + 1])
     bits = np.uint64(size.bit_length())
     at = np.arange(len(grams), dtype=np.uint64)
@@ -138,31 +143,14 @@ def _compared(pieces: DataFrame, length: int) -> DataFrame:
 
     A task sorts the suffixes of some anchors at a time, whose pieces have a bounded size.
     """
-    def compare(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
-        table = pa.Table.from_batches(rows).combine_chunks()
-        starts = repeated_starts(table["text"].to_pylist(), table["copies"].to_numpy(), length)
-        found = np.flatnonzero([len(x) for x in starts])
-        spans = [merged_spans(starts[k], starts[k] + length) for k in found]
-        table = table.select(["anchor", "piece"]).take(pa.array(found))
-        spans = pa.array([np.stack(x, 1).tolist() for x in spans], pa.list_(pa.list_(pa.int32())))
-        return pa.RecordBatch.from_arrays([*(c.combine_chunks() for c in table.columns), spans], names=["anchor", "piece", "spans"])
-
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, last = [], 0, None
-        for batch in batches:
-            anchors, sizes = batch["anchor"].to_numpy(), batch["text"].cast(pa.large_binary())
-            sizes = np.diff(_buffer(sizes)[1]) + 1
-            begin = 0
-            for first in np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1])) if len(anchors) else []:
-                waiting = size + int(sizes[begin:first].sum())
-                if waiting >= COMPARED_AT_ONCE and (first or anchors[0] != last):
-                    yield compare([*held, batch.slice(begin, first - begin)])
-                    held, size, begin = [], 0, int(first)
-            held.append(batch.slice(begin))
-            size += int(sizes[begin:].sum())
-            last = anchors[-1] if len(anchors) else last
-        if held:
-            yield compare(held)
+        for table in whole_groups(batches, "anchor", COMPARED_AT_ONCE, lambda batch: np.diff(_buffer(batch["text"])[1]) + 1):
+            starts = repeated_starts(table["text"].to_pylist(), table["copies"].to_numpy(), length)
+            found = np.flatnonzero([len(x) for x in starts])
+            spans = [np.stack(merged_spans(starts[k], starts[k] + length), 1).tolist() for k in found]
+            named = table.select(["anchor", "piece"]).take(pa.array(found)).combine_chunks()
+            for batch in named.to_batches():
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(spans, pa.list_(pa.list_(pa.int32())))], names=["anchor", "piece", "spans"])
 
     size = pieces.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = max(pieces.sparkSession.sparkContext.defaultParallelism, size // BYTES_PER_TASK)
@@ -177,7 +165,7 @@ def merged_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.n
     return starts[np.append(True, apart)], reach[np.append(apart, True)]
 
 
-def repeated_spans(texts: DataFrame, length: int = LENGTH, anchor: int | None = None, bound: int = COMPARED_AT_ONCE) -> DataFrame:
+def repeated_spans(texts: DataFrame, length: int = LENGTH, anchor: int | None = None, bound: int = LARGEST_GROUP) -> DataFrame:
     """The parts of each text that repeated passages of ``length`` bytes cover: (key, start, end).
 
     ``texts`` has (key binary, copies long, text binary). Equal texts have equal keys; a
@@ -215,7 +203,7 @@ def _key(at: Column) -> Column:
     return F.to_binary(F.concat(F.lpad(F.hex(at["anchor"]), 16, "0"), F.lpad(F.hex(at["piece"]), 16, "0")), F.lit("hex"))
 
 
-def remove_repeated(docs: DataFrame, text_column: str = "text", length: int = LENGTH, bound: int = COMPARED_AT_ONCE) -> DataFrame:
+def remove_repeated(docs: DataFrame, text_column: str = "text", length: int = LENGTH, bound: int = LARGEST_GROUP) -> DataFrame:
     """Remove every byte that a passage of ``length`` bytes covers which also starts anywhere else.
 
     Adds ``kept`` (the bytes that stay, joined; a cut may fall inside a character),

@@ -52,20 +52,20 @@ def prefix_bounds(text: np.ndarray, order: np.ndarray, length: int) -> np.ndarra
     """
     size = len(text)
     before = text[order - 1]
-    by_byte = np.argsort(before, kind="stable")
-    extended = np.empty(size, np.int64)   # the suffix one byte longer
-    extended[by_byte] = np.arange(size)
+    by_byte = np.argsort(before, kind="stable").astype(np.int32)
+    extended = np.empty(size, np.int32)   # the suffix one byte longer
+    extended[by_byte] = np.arange(size, dtype=np.int32)
     same = before[by_byte[1:]] == before[by_byte[:-1]]
-    following, preceding = np.full(size, size), np.full(size, -1)
+    following, preceding = np.full(size, size, np.int32), np.full(size, -1, np.int32)
     following[by_byte[:-1][same]] = by_byte[1:][same]
     preceding[by_byte[1:][same]] = by_byte[:-1][same]
 
     bounds = np.zeros(size + 1, bool)
     bounds[[0, size]] = True
-    first, last = np.array([0]), np.array([size - 1])
+    first, last = np.array([0], np.int32), np.array([size - 1], np.int32)
     for _ in range(length):
         sizes = last - first + 1
-        slots = np.arange(sizes.sum()) + np.repeat(first - (np.cumsum(sizes) - sizes), sizes)
+        slots = np.arange(sizes.sum(), dtype=np.int32) + np.repeat(first - (np.cumsum(sizes, dtype=np.int32) - sizes), sizes)
         # Where each byte comes first and last before an interval's suffixes. Strings of one
         # length have intervals apart from each other, so that both sort alike.
         opening = np.sort(extended[slots[preceding[slots] < np.repeat(first, sizes)]])
