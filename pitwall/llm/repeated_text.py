@@ -25,7 +25,7 @@ LENGTH = 400
 ANCHOR_SHARE = 10           # an anchor has a tenth of a passage's bytes
 BLOCK = 1 << 14             # bytes of text that are hashed at once, so that their hashes stay in a fast cache
 COMPARED_AT_ONCE = 300_000
-LARGEST_GROUP = 1_000_000   # bytes of different pieces that one anchor may bring into a task
+LARGEST_GROUP = 4_000_000   # bytes of different pieces that one anchor may bring into a task
 BYTES_PER_TASK = 4_000_000  # of pieces to compare; a task takes some seconds for them
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)

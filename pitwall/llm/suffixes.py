@@ -6,18 +6,18 @@ import numpy as np
 
 # Bytes that UTF-8 never has: one between texts, and one at the very end.
 BETWEEN, END = 0xFE, 0xFF
-LONGEST_TEXT = (1 << 21) - 2   # three ranks then fit in one 64-bit key
+RANKS_OF_THREE = (1 << 21) - 2   # in texts up to this size, three ranks fit in one 64-bit key
 
 
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     """Where the suffixes of ``text`` start, sorted by their first ``depth`` bytes.
 
     The text must end with a byte it has nowhere else. Each round triples the
-    length by which suffixes are sorted and only looks at those still tied.
+    length by which suffixes are sorted (doubles it in large texts) and only looks
+    at those still tied.
     """
     size = len(text)
-    if size > LONGEST_TEXT:
-        raise ValueError(f"A text may have {LONGEST_TEXT} bytes")
+    small = size <= RANKS_OF_THREE
     padded = np.append(text, np.zeros(8, np.uint8)).astype(np.uint64)
     key = padded[:size].copy()
     for step in range(1, 8):
@@ -34,10 +34,10 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
         slots = slots[~(opens & np.append(opens[1:], True))]
         if known >= depth or not len(slots):
             return order
-        longer = min(3 * known, depth)
+        longer = min((3 if small else 2) * known, depth)
         last = longer - known
         at = order[slots]
-        key = (rank[at] << 42) | (rank[at + min(known, last)] << 21) | rank[at + last]
+        key = (rank[at] << 42) | (rank[at + min(known, last)] << 21) | rank[at + last] if small else (rank[at] << 31) | rank[at + last]
         known = longer
 
 
