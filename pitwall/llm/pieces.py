@@ -23,12 +23,13 @@ from pitwall.llm.store import bound_batches
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-DOCUMENTS_AT_ONCE = 400
-CACHED_WORDS = 200_000
+DOCUMENTS_AT_ONCE = 200
+CACHED_WORDS = 150_000
 UNKNOWN_COST = 20.0   # of each byte of a character without a piece
 
 # Where words are cut, besides before each space: so that "word" and "word." share one.
-_CUT_BEFORE = ".,;:!?"
+_CUT_BEFORE = ".,;:!?。、，；：！？"
+LONGEST_WORD = 100   # characters; longer runs without a space are cut, so that work grows with their length only
 _MARK = "\0"
 
 
@@ -64,11 +65,17 @@ def split_words(text: str) -> list[str]:
     if not text:
         return []
     if _MARK in text:
-        return re.findall(f" ?[^ \n{_CUT_BEFORE}]+|.", " " + text, re.DOTALL)
+        return _bounded(re.findall(f" ?[^ \n{_CUT_BEFORE}]+|.", " " + text, re.DOTALL))
     text = (" " + text).replace(" ", _MARK + " ").replace("\n", _MARK + "\n" + _MARK)
     for sign in _CUT_BEFORE:
         text = text.replace(sign, _MARK + sign)
-    return text.split(_MARK)
+    return _bounded(text.split(_MARK))
+
+
+def _bounded(words: list[str]) -> list[str]:
+    if len(max(words, key=len)) <= LONGEST_WORD:
+        return words
+    return [word[k:k + LONGEST_WORD] for word in words for k in range(0, len(word) or 1, LONGEST_WORD)]
 
 
 def cheapest_segments(words: DataFrame, pieces: Pieces, parts: int = 12) -> DataFrame:
@@ -94,32 +101,31 @@ def cheapest_segments(words: DataFrame, pieces: Pieces, parts: int = 12) -> Data
         (F.col("start") + F.col("length")).alias("end"), "start",
         F.when(known, F.col("cost")).otherwise(UNKNOWN_COST * F.octet_length("piece")).alias("cost"),
         F.when(known, F.col("id")).otherwise(-1 - F.ascii("piece")).alias("id")).alias("edge"))
-    grouped = edges.groupBy("key").agg(F.collect_list("edge").alias("edges"))
+    grouped = edges.groupBy("key").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
 
     way = "struct<cost: double, ids: array<int>>"
     nothing = F.array(F.struct(F.lit(0.0).alias("cost"), F.array().cast("array<int>").alias("ids")).cast(way))
 
-    def reach(ways, end):
-        """Add the cheapest way to the next position to the ways to all earlier ones."""
-        def extend(edge):
-            before = F.get(ways, edge["start"])
-            return F.struct((before["cost"] + edge["cost"]).alias("cost"), F.array_append(before["ids"], edge["id"]).alias("ids"))
-        return F.array_append(ways, F.array_min(F.transform(F.filter("edges", lambda edge: edge["end"] == end), extend)).cast(way))
+    def reach(ways, edge):
+        """Go along an edge. Edges come by their end, so it leads to the last position reached or to the next."""
+        before = F.get(ways, edge["start"])
+        found = F.struct((before["cost"] + edge["cost"]).alias("cost"), F.array_append(before["ids"], edge["id"]).alias("ids")).cast(way)
+        return F.when(F.size(ways) == edge["end"], F.array_append(ways, found)).otherwise(
+            F.array_append(F.slice(ways, 1, edge["end"]), F.least(F.element_at(ways, -1), found)))
 
-    ways = F.aggregate(F.sequence(F.lit(1), F.array_max(F.transform("edges", lambda edge: edge["end"]))), nothing, reach)
-    return grouped.select("key", F.element_at(ways, -1)["ids"].alias("ids"))
+    return grouped.select("key", F.element_at(F.aggregate("edges", nothing, reach), -1)["ids"].alias("ids"))
 
 
 def _distinct_words(docs: DataFrame) -> DataFrame:
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: set[str] = set()
+        found, sent = set(), set()
         for batch in batches:
             for text in batch["text"]:
                 found.update(split_words(text.as_py() or ""))
                 if len(found) > CACHED_WORDS:
-                    yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], names=["word"])
-                    found = set()
-        yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], names=["word"])
+                    yield pa.RecordBatch.from_arrays([pa.array(found - sent, pa.string())], names=["word"])
+                    found, sent = set(), found   # frequent words come again and are not sent again
+        yield pa.RecordBatch.from_arrays([pa.array(found - sent, pa.string())], names=["word"])
 
     return docs.mapInArrow(collect, "word string")
 
@@ -180,8 +186,8 @@ def _spelled(ids: pa.ListArray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]
     return values, ends
 
 
-def encode_texts(docs: DataFrame, pieces: Pieces, text_column: str = "text", folder: str | None = None) -> DataFrame:
-    """Replace the text column by ``token_ids``, ``n_tokens`` and ``round_trip``.
+def encode_texts(docs: DataFrame, pieces: Pieces, text_column: str = "text", folder: str | None = None, verify: bool = True) -> DataFrame:
+    """Replace the text column by ``token_ids``, ``n_tokens`` and, with ``verify``, ``round_trip``.
 
     ``round_trip`` tells whether decoding the ids gives the text again; it does
     unless the text itself has the mark of a space, which is read as a space.
@@ -209,6 +215,7 @@ def encode_texts(docs: DataFrame, pieces: Pieces, text_column: str = "text", fol
     part = F.pmod(F.pmod("key", F.lit(parts)) + F.when(F.col("key") < 0, (1 << 64) % parts).otherwise(0), F.lit(parts))
     cheapest_segments(_distinct_words(texts), pieces, parts).groupBy(part.alias("part")).applyInArrow(save, "words long").agg(F.sum("words")).collect()
     names = [name for name in docs.columns if name != text_column]
+    checked = ["round_trip"] if verify else []
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         book, decoder = Codebook(folder, parts), Decoder(pieces)
@@ -217,14 +224,14 @@ def encode_texts(docs: DataFrame, pieces: Pieces, text_column: str = "text", fol
                 rows = batch.slice(first, DOCUMENTS_AT_ONCE)
                 found = [text or "" for text in rows[text_column].to_pylist()]
                 ids = book.encode(found)
-                same = [decoder.decode(x) == text.encode() for x, text in zip(ids, found, strict=True)]
+                same = [pa.array([decoder.decode(x) == text.encode() for x, text in zip(ids, found, strict=True)])] if verify else []
                 counts = np.array([len(x) for x in ids])
                 lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)).astype(np.int32)), pa.array(np.concatenate(ids)))
-                yield pa.RecordBatch.from_arrays([*(rows[name] for name in names), lists, pa.array(counts), pa.array(same)],
-                                                 names=[*names, "token_ids", "n_tokens", "round_trip"])
+                yield pa.RecordBatch.from_arrays([*(rows[name] for name in names), lists, pa.array(counts), *same],
+                                                 names=[*names, "token_ids", "n_tokens", *checked])
 
     schema = "".join(f"`{name}` {docs.schema[name].dataType.simpleString()}, " for name in names)
-    return docs.mapInArrow(look_up, schema + "token_ids array<int>, n_tokens long, round_trip boolean")
+    return docs.mapInArrow(look_up, schema + "token_ids array<int>, n_tokens long" + "".join(f", {name} boolean" for name in checked))
 
 
 def decode_texts(encoded: DataFrame, pieces: Pieces, ids_column: str = "token_ids") -> DataFrame:

@@ -134,6 +134,12 @@ def test_language_model_equals_plain_word_triples(spark, tmp_path):
         assert row.score == pytest.approx(sum(math.log10(chance(*three)) for three in zip(run, run[1:], run[2:])))
 
 
+def test_long_runs_without_spaces(spark, tmp_path):
+    pieces = Pieces([0, 1, 2], ["▁", "ab", "a"], [1.0, 1.0, 1.5], list(range(100, 356)))
+    row = encode_texts(table(spark, ["ab" * 50_000]), pieces, folder=str(tmp_path / "runs")).first()
+    assert row.round_trip and 50_001 <= row.n_tokens <= 52_002
+
+
 def test_pieces_are_the_cheapest_and_decode_to_the_text(spark, tmp_path):
     texts = ["▁a", "a", "b", "ab", "ba", "aba", "▁"]
     costs = [1.0, 2.0, 2.5, 3.0, 2.9, 4.1, 3.5]
