@@ -8,7 +8,8 @@ marker, with ``_version``, ``_changed_at``, ``_operation`` and ``_change``
 version, including version 0, the creation.
 
 Reads at a version or time pick, per key, the latest row at or before it and
-drop delete markers. Retention drops superseded rows up to a cutoff and
+drop delete markers. The ``snapshots`` folder holds the whole table after every
+tenth version, so that a read starts from the one before it and not from version 0. Retention drops superseded rows up to a cutoff and
 records the cutoff, so reads it made incomplete are refused.
 
 Unlike a transactional table format this assumes one writer, a unique non-null
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitwall.operators.changes import merge_upsert
+from pitwall.session import work_root
 from pitwall.sinks import writers
 from pitwall.sources import fs
 
@@ -32,12 +34,17 @@ LOG_SCHEMA = ("_version BIGINT, _changed_at TIMESTAMP, _operation STRING, insert
               "updated BIGINT, deleted BIGINT")
 COUNTS = ["inserted", "updated", "deleted"]
 RETENTION_SCHEMA = "cutoff TIMESTAMP, earliest_version BIGINT"
+SNAPSHOT_EVERY = 10
 
 
 class RetentionError(ValueError):
     """A read or retention that the recorded retention does not allow."""
 
 
+def _moment(at) -> Column:
+    return (at if isinstance(at, Column) else F.lit(at)).cast("timestamp")
+
+
 def current_rows(history: DataFrame, keys: list[str]) -> DataFrame:
     """Per key, its latest history row (including delete markers)."""
     w = Window.partitionBy(*keys).orderBy(F.col("_version").desc())
@@ -50,28 +57,6 @@ def state_from(history: DataFrame, keys: list[str], columns: list[str]) -> DataF
     return latest.where(F.col("_change") != "delete").select(*columns)
 
 
-def record_changes(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFrame:
-    """The changed rows between two states of a keyed table, with ``_change``.
-
-    New keys are inserts, vanished keys deletes (carrying their old values),
-    keys whose values differ (null-safe) updates.
-    """
-    values = [c for c in after.columns if c not in keys]
-    b = before.withColumn("__in_b", F.lit(True)).alias("b")
-    a = after.withColumn("__in_a", F.lit(True)).alias("a")
-    j = b.join(a, keys, "full")
-    in_b = F.coalesce(F.col("b.__in_b"), F.lit(False))
-    in_a = F.coalesce(F.col("a.__in_a"), F.lit(False))
-    same = F.lit(True)
-    for c in values:
-        same = same & F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
-    change = (F.when(in_a & ~in_b, "insert").when(in_b & ~in_a, "delete")
-              .when(~same, "update"))
-    cols = [F.col(k) for k in keys] + [
-        F.when(in_a, F.col(f"a.{c}")).otherwise(F.col(f"b.{c}")).alias(c) for c in values]
-    return j.select(*cols, change.alias("_change")).where(F.col("_change").isNotNull())
-
-
 def _change_counts(rows: DataFrame) -> DataFrame:
     """Inserted, updated and deleted rows per version."""
     return rows.groupBy("_version").agg(
@@ -104,6 +89,10 @@ class HistoryTable:
     def retention_path(self) -> str:
         return f"{self.root}/retention"
 
+    @property
+    def snapshots_path(self) -> str:
+        return f"{self.root}/snapshots"
+
     @property
     def rows_schema(self) -> T.StructType:
         full = T.StructType(list(self.schema.fields))
@@ -112,14 +101,18 @@ class HistoryTable:
 
     # creation
     @classmethod
-    def create(cls, spark: SparkSession, root: str, keys: list[str], schema, at,
-               seed: DataFrame | None = None) -> "HistoryTable":
-        """Version 0: an empty table, or one seeded with ``seed`` (all inserts)."""
+    def create(cls, spark: SparkSession, root: str, keys: list[str], schema, at) -> "HistoryTable":
+        """A history whose version 0 is an empty table."""
         table = cls(spark, root, keys, schema)
-        if seed is not None:
-            table._write_version(seed.withColumn("_change", F.lit("insert")), 0, "CREATE", at)
-        else:
-            table._write_log(0, "CREATE", at)
+        table._write_log(0, "CREATE", at)
+        return table
+
+    @classmethod
+    def convert(cls, existing: DataFrame, root: str, keys: list[str], schema, at) -> "HistoryTable":
+        """A history whose version 0 holds the rows of an existing table, each key once."""
+        table = cls(existing.sparkSession, root, keys, schema)
+        rows = existing.dropDuplicates(table.keys).withColumn("_change", F.lit("insert"))
+        table._write_version(rows, 0, "CONVERT", at)
         return table
 
     @classmethod
@@ -132,6 +125,7 @@ class HistoryTable:
             _change_counts(table.rows()), "_version", "left").fillna(0, COUNTS)
         writers.overwrite(counted.select("_version", "_changed_at", "_operation", *COUNTS),
                           table.log_path)
+        table._add_snapshots(-1, table.latest_version())
         return table
 
     # reading
@@ -169,8 +163,32 @@ class HistoryTable:
                 return self.spark.createDataFrame([], rows.select(*self.columns).schema)
             if int(last) < self.earliest_readable():
                 raise RetentionError(f"time {at} is before the retention cutoff")
-            rows = rows.where(F.col("_version") <= int(last))
-        return state_from(rows, self.keys, self.columns)
+            version = int(last)
+            rows = rows.where(F.col("_version") <= version)
+        return state_from(self._since_snapshot(rows, version), self.keys, self.columns)
+
+    def _snapshots(self) -> DataFrame:
+        return self.spark.read.schema(self.rows_schema).parquet(self.snapshots_path).select(*self.columns, *META)
+
+    def _since_snapshot(self, rows: DataFrame, version: int | None) -> DataFrame:
+        """The last snapshot up to ``version`` and the later ones of ``rows``."""
+        names = fs.list_dirs(self.spark, self.snapshots_path)
+        held = [number for number in (int(name.split("=")[1]) for name in names if "=" in name) if version is None or number <= version]
+        if not held:
+            return rows
+        return self._snapshots().where(F.col("_version") == max(held)).unionByName(rows.where(F.col("_version") > max(held)))
+
+    def _add_snapshots(self, before: int, last: int) -> None:
+        """Store the table after each tenth version later than ``before``, all in one job."""
+        due = [version for version in range(before + 1, last + 1) if version and version % SNAPSHOT_EVERY == 0]
+        if not due:
+            return
+        until = F.lead("_version").over(Window.partitionBy(*self.keys).orderBy("_version"))
+        since = self._since_snapshot(self.rows().where(F.col("_version") <= due[-1]), due[0]).withColumn("__until", until)
+        inside = F.filter(F.array(*map(F.lit, due)), lambda version: (version >= F.col("_version")) & (F.col("__until").isNull() | (version < F.col("__until"))))
+        whole = since.where("_change <> 'delete'").withColumn("__at", F.explode(inside))
+        writers.append(whole.select(*self.columns, F.col("__at").cast("bigint").alias("_version"), "_changed_at", "_operation", "_change"),
+                       self.snapshots_path, ["_version"])
 
     def summary(self) -> DataFrame:
         """One row per version: time, operation, rows inserted/updated/deleted, rows after.
@@ -186,7 +204,7 @@ class HistoryTable:
     # writing
     def _stamp(self, changes: DataFrame, version: int, operation: str, at) -> DataFrame:
         return changes.select(*self.columns, F.lit(version).cast("bigint").alias("_version"),
-                              F.lit(at).cast("timestamp").alias("_changed_at"),
+                              _moment(at).alias("_changed_at"),
                               F.lit(operation).alias("_operation"), "_change")
 
     def _append_rows(self, rows: DataFrame) -> None:
@@ -196,7 +214,7 @@ class HistoryTable:
         entry = self.spark.createDataFrame(
             [(version, operation, *[int(c) for c in counts])],
             "_version BIGINT, _operation STRING, inserted BIGINT, updated BIGINT, deleted BIGINT")
-        writers.append(entry.select("_version", F.lit(at).cast("timestamp").alias("_changed_at"),
+        writers.append(entry.select("_version", _moment(at).alias("_changed_at"),
                                     "_operation", *COUNTS), self.log_path)
 
     def _write_version(self, changes: DataFrame, version: int, operation: str, at) -> None:
@@ -207,15 +225,36 @@ class HistoryTable:
 
     def commit(self, changes: DataFrame, operation: str, at) -> int | None:
         """Append changed rows as the next version; returns it, or None if nothing changed."""
-        from pitwall.session import work_root
         work_root(self.spark)
         changes = changes.checkpoint(eager=True)
         if changes.limit(1).count() == 0:
             return None
         version = self.latest_version() + 1
         self._write_version(changes, version, operation, at)
+        self._add_snapshots(version - 1, version)
         return version
 
+    def commit_all(self, changes: DataFrame, step: str, operation: str, time_of) -> list:
+        """Append many versions at once: the changes of each value of ``step``, in its order, are the next one.
+
+        ``time_of`` gives a version's time from that column. Returns the values, of which there should be few.
+        """
+        work_root(self.spark)
+        changes = changes.checkpoint(eager=True)
+        steps = sorted(row[0] for row in changes.select(step).distinct().collect())
+        if not steps:
+            return steps
+        last = self.latest_version()
+        numbers = self.spark.createDataFrame([(value, last + k) for k, value in enumerate(steps, 1)], f"__step {changes.schema[step].dataType.simpleString()}, _version BIGINT")
+        rows = changes.join(F.broadcast(numbers), F.col(step) == F.col("__step")).select(
+            *self.columns, "_version", time_of(F.col(step)).alias("_changed_at"), F.lit(operation).alias("_operation"), "_change")
+        self._append_rows(rows)
+        counted = rows.groupBy("_version", "_changed_at", "_operation").agg(*(
+            F.count_if(F.col("_change") == kind).alias(name) for kind, name in zip(("insert", "update", "delete"), COUNTS)))
+        writers.append(counted, self.log_path)
+        self._add_snapshots(last, last + len(steps))
+        return steps
+
     def merge(self, source: DataFrame, at, created: str = "createdDate",
               updated: str = "updatedDate") -> int | None:
         """Upsert ``source`` by key (see :func:`merge_upsert`) as a new version."""
