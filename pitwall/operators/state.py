@@ -91,11 +91,15 @@ def latest_rows(df: DataFrame, key: str, version_col: str = "file_date") -> Data
 def as_of_versions(df: DataFrame, key: str, version_col: str = "file_date") -> DataFrame:
     """Versions of each key with the delivery range in which each is current.
 
-    Adds ``__valid_from`` (its delivery) and ``__valid_to`` (the next
-    delivery of the same key, null for the current version).
+    Adds ``__valid_from`` (its delivery) and ``__valid_to`` (the delivery of the
+    key's next version, null for the current one). A row that is delivered again
+    with the same values in all other columns, nulls being equal, starts no version:
+    the range of the one before goes on. Select only the columns that matter first.
     """
-    versions = latest_rows_per_version(df, key, version_col)
+    values = F.struct(*(c for c in df.columns if c not in (key, version_col)))
     w = Window.partitionBy(key).orderBy(version_col)
+    versions = (latest_rows_per_version(df, key, version_col)
+                .withColumn("__same", values.eqNullSafe(F.lag(values).over(w))).where("not __same").drop("__same"))
     return (versions
             .withColumn("__valid_from", F.col(version_col))
             .withColumn("__valid_to", F.lead(version_col).over(w)))
@@ -124,8 +128,3 @@ def join_as_of(facts: DataFrame, versions: DataFrame, fact_key: str, version_key
         F.col(fact_version), F.col("__valid_from"), F.col("__valid_to"))
     joined = facts.join(versions, cond, how)
     return joined.drop("__valid_from", "__valid_to")
-
-
-def distinct_on(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows that are copies by ``keys`` count once."""
-    return df.dropDuplicates(keys)

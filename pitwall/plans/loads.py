@@ -73,16 +73,21 @@ def _standings_of(rows: DataFrame, table: str) -> DataFrame:
     return standings(rows, "race_year", STANDINGS_GROUPS[table])
 
 
-def refresh_affected_seasons(lake: Lake, rows: DataFrame) -> list[int]:
+def refresh_affected_seasons(lake: Lake, rows: DataFrame, left=()) -> list[int]:
     """Recompute both standings for the seasons of some mart rows, from all their mart rows.
 
-    The seasons are a short list, so they are collected once; only their
+    ``left`` names more seasons, such as those that a race has moved out of. The
+    seasons are a short list, so they are collected once; only their
     partitions are read from the mart and replaced in the standings.
     """
-    touched = sorted(row[0] for row in rows.select("race_year").where("race_year is not null").distinct().collect())
+    touched = sorted({row[0] for row in rows.select("race_year").where("race_year is not null").distinct().collect()} | set(left))
     season_rows = lake.mart("race_results").where(F.col("race_year").isin(touched))
+    gone = set(left)
+    if gone:
+        gone -= {row[0] for row in season_rows.select("race_year").distinct().collect()}
     for table in STANDINGS_GROUPS:
         writers.replace_partitions(_standings_of(season_rows, table), lake.mart_path(table), ["race_year"])
+        writers.empty_partitions(lake.spark, lake.mart_path(table), lake.mart(table).schema, [{"race_year": year} for year in sorted(gone)])
     return touched
 
 
@@ -90,17 +95,25 @@ def replace_races(lake: Lake, rows: DataFrame) -> None:
     """Put mart rows in place of their races' older ones, and refresh their seasons.
 
     Races that the mart holds from a newer delivery are left alone, so the order
-    of loads does not matter.
+    of loads does not matter. A race that comes in another season than before
+    leaves its old one. Only the incoming races' folders are read.
     """
     path = lake.mart_path("race_results")
-    if lake.has(path):
-        held = latest_delivery_per(lake.mart("race_results"), "race_id")
-        newer = (F.col("race_id") == F.col("__part")) & (F.col("__latest") > F.col("file_date"))
-        rows = rows.join(held, newer, "left_anti")
     work_root(lake.spark)
     rows = rows.checkpoint(eager=True)  # written and then read again for the seasons
+    moved = []
+    if lake.has(path):
+        incoming = rows.select(F.col("race_id").alias("__in_race")).distinct()
+        held = (lake.mart("race_results").join(incoming, F.col("race_id") == F.col("__in_race"), "left_semi")
+                .groupBy("race_id", "race_year").agg(F.max("file_date").alias("__held")).checkpoint(eager=True))
+        newer = (rows["race_id"] == held["race_id"]) & (held["__held"] > rows["file_date"])
+        rows = rows.join(held, newer, "left_anti")
+        replaced = held.join(rows.select("race_id").distinct(), "race_id", "left_semi")
+        moved = replaced.join(rows.select("race_id", "race_year").distinct(), ["race_id", "race_year"], "left_anti").collect()
     writers.replace_partitions(rows, path, list(MART_PARTITIONS))
-    refresh_affected_seasons(lake, rows)
+    writers.empty_partitions(lake.spark, path, lake.mart("race_results").schema,
+                             [{name: race[name] for name in MART_PARTITIONS} for race in moved])
+    refresh_affected_seasons(lake, rows, {race["race_year"] for race in moved})
     rebuild_calculated(lake)
 
 
@@ -278,13 +291,6 @@ def refresh_affected_seasons_job(spark: SparkSession, source_dir: str,
         "rank", "race_year")
 
 
-def full_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Row counts of all twelve tables after a full rebuild from every delivery."""
-    lake = _new_lake(spark)
-    full_refresh(DeliveryLog(spark, source_dir), lake)
-    return table_counts(lake)
-
-
 def weekly_standings_leaders_job(spark: SparkSession, source_dir: str, season: int = 2021) -> DataFrame:
     """Who led one season's driver standings after each delivery, replayed in one job.
 

@@ -71,14 +71,13 @@ def mart_rows(results: DataFrame, source, upto: str | None = None, data_source:
     so loading an old delivery again gives the rows it gave the first time.
     Rows without a match on any side (including null ids) are dropped.
     """
-    def versions(feed, key):
-        spec = FEEDS[feed]
-        rows = processed_rows(source.feed(feed, upto=upto), spec, data_source, at)
-        return as_of_versions(rows, key)
+    def versions(feed, key, *columns):
+        rows = processed_rows(source.feed(feed, upto=upto), FEEDS[feed], data_source, at)
+        return as_of_versions(rows.select(key, *columns, "file_date"), key)
 
     races, circuits, drivers, constructors = _dimension_sides(
-        versions("races", "race_id"), versions("circuits", "circuit_id"),
-        versions("drivers", "driver_id"), versions("constructors", "constructor_id"),
+        versions("races", "race_id", "race_year", "name", "race_timestamp", "circuit_id"), versions("circuits", "circuit_id", "name"),
+        versions("drivers", "driver_id", "name", "number", "nationality"), versions("constructors", "constructor_id", "name"),
         carry=("__valid_from", "__valid_to"))
     joined = join_as_of(results, races, "race_id", "__race_id")
     joined = join_as_of(joined, circuits, "__circuit_id", "__c_id")

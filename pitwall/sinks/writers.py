@@ -13,7 +13,8 @@ execution splits a partition that holds a large share of the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pitwall.session import work_root
 
@@ -59,6 +60,18 @@ def replace_partitions(df: DataFrame, path: str, partition_by) -> None:
      .partitionBy(*partition_by).parquet(path))
 
 
+def empty_partitions(spark: SparkSession, path: str, schema: StructType, partitions: list[dict]) -> None:
+    """Replace some partitions of a table by ones without rows.
+
+    A write of rows cannot do that, as it only replaces partitions that it has rows for.
+    ``partitions`` holds the values of all partition columns, in their order.
+    """
+    for values in partitions:
+        columns = StructType([field for field in schema.fields if field.name not in values])
+        folder = "/".join(f"{name}={value}" for name, value in values.items())
+        spark.createDataFrame([], columns).write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
 def partition_column_last(df: DataFrame, column: str) -> list[str]:
     """Column names with ``column`` moved to the end, for a ``select``.
 

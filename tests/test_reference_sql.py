@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck
-from pitwall.plans import (analytics, catalog_jobs, driver_history, explore, loads, quality,
+from pitwall.plans import (analytics, catalog_jobs, driver_history, explore, layers, loads, quality,
                            reports, result_changes)
 from pitwall.streaming import deliveries, windows
 
@@ -60,7 +60,7 @@ PAIRS = [
     (loads.backfill_deliveries_job, loads.BACKFILL_DELIVERIES_SQL),
     (loads.process_delivery_job, loads.PROCESS_DELIVERY_SQL),
     (loads.refresh_affected_seasons_job, loads.REFRESH_AFFECTED_SEASONS_SQL),
-    (loads.full_refresh_job, loads.FULL_REFRESH_SQL),
+    (layers.full_refresh_job, loads.FULL_REFRESH_SQL),
     (loads.weekly_standings_leaders_job, loads.WEEKLY_STANDINGS_LEADERS_SQL),
     (driver_history.driver_merge_upsert_job, driver_history.DRIVER_MERGE_UPSERT_SQL),
     (driver_history.driver_history_job, driver_history.DRIVER_HISTORY_SQL),
