@@ -18,7 +18,7 @@ OUTPUT = ["result_id", "race_id", "driver_id", "position", "points"]
 
 def _versioned_results(spark: SparkSession, source_dir: str, at) -> SnapshotTable:
     results = processed_state(DeliveryLog(spark, source_dir), "results")
-    return SnapshotTable.create(results, fresh_dir(spark, "results-versions"), at)
+    return SnapshotTable.create(results, fresh_dir(spark, "results-versions"), at, "race_id")
 
 
 def rescore_top_ten_job(spark: SparkSession, source_dir: str,

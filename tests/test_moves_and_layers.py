@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck, spark_rows
 from pitwall.operators.history import HistoryTable
+from pitwall.operators.snapshots import SnapshotTable
 from pitwall.operators.state import as_of_versions
+from pitwall.plans import season_reports
 from pitwall.plans.lake import Lake
 from pitwall.plans.layers import LayerDatabases
 from pitwall.plans.loads import FULL_REFRESH_SQL, FrameSource, backfill, process_delivery
 from pitwall.plans.marts import race_results_replayed, standings_of
 from pitwall.plans.results_history import (KEYS, RESULTS_HISTORY_SQL, SCHEMA, VALUES, changes_between_deliveries,
                                            results_history_from_table_job)
+from pitwall.plans.schema_drift import schema_drift
 from pitwall.session import fresh_dir
 from pitwall.sources.feeds import FEEDS
 from pitwall.sources.readers import DeliveryLog
@@ -102,3 +105,37 @@ def test_past_versions_read_from_snapshots(spark):
         if version in (3, 9, 10, 11, 20, 23):
             assert {r.id: r.v for r in table.state(version).collect()} == state, version
     assert {r.id: r.v for r in table.state().collect()} == state | {9: 9}
+
+
+def test_a_change_writes_only_the_parts_it_touches(spark):
+    at = datetime.datetime(2021, 1, 1)
+    rows = [(1, 10), (1, 10), (2, 20), (3, 30), (None, 40)]
+    table = SnapshotTable.create(spark.createDataFrame(rows, "race INT, v INT"), fresh_dir(spark, "parts"), at, "race")
+    assert table.update(F.col("v") == 20, {"v": F.lit(21)}, at) == 1
+    assert table.delete(F.col("v").isin(10, 40), at) == 2
+    assert table.update(F.col("v") == 99, {"v": F.lit(1)}, at) == 3
+    written = table._data().groupBy("_version").agg(F.sort_array(F.collect_set("race")).alias("races"))
+    assert {row[0]: row[1] for row in written.collect()} == {0: [1, 2, 3], 1: [2]}
+    key = lambda row: (row[0] is None, row)
+    for version, expected in {0: rows, 1: [(1, 10), (1, 10), (2, 21), (3, 30), (None, 40)], 2: [(2, 21), (3, 30)], 3: [(2, 21), (3, 30)]}.items():
+        assert sorted(map(tuple, table.read(version).collect()), key=key) == expected, version
+    assert [row.rows for row in table.log().orderBy("_version").collect()] == [5, 5, 2, 2]
+
+
+@pytest.mark.parametrize("query,sql", [(season_reports.title_decided_query, season_reports.TITLE_DECIDED_SQL),
+                                       (season_reports.champions_by_scale_query, season_reports.CHAMPIONS_BY_SCALE_SQL),
+                                       (season_reports.race_feed_agreement_query, season_reports.RACE_FEED_AGREEMENT_SQL)])
+def test_season_reports(spark, odd, query, sql):
+    assert_same_rows(query(spark, odd), duck(sql, odd))
+
+
+def test_a_column_that_turns_from_number_to_text(spark, tmp_path):
+    for day, points in {"2021-01-03": ["1", "2.5"], "2021-01-10": ["null", "null"], "2021-01-17": ["3", '"three"']}.items():
+        (tmp_path / day).mkdir()
+        lines = [f'{{"resultId": {k}, "points": {value}, "time": "2021-02-3{k}"}}' for k, value in enumerate(points)]
+        (tmp_path / day / "results.json").write_text("\n".join(lines))
+    rows = schema_drift(spark, str(tmp_path), ["results"]).where("column_name in ('resultId', 'points', 'time', 'grid')").collect()
+    found = {(r.column_name, r.file_date[-2:]): (r.value_type, r.previous_type, r.misfit_rows) for r in rows}
+    assert found["points", "03"] == ("decimal", None, 0) and found["points", "10"] == ("none", "decimal", 0)
+    assert found["points", "17"] == ("text", "decimal", 1) and found["resultId", "17"] == ("integer", "integer", 0)
+    assert found["time", "03"][0] == "text" and found["grid", "17"] == ("none", None, 0)
