@@ -91,29 +91,33 @@ def refresh_affected_seasons(lake: Lake, rows: DataFrame, left=()) -> list[int]:
     return touched
 
 
-def replace_races(lake: Lake, rows: DataFrame) -> None:
+def replace_races(lake: Lake, rows: DataFrame, races: DataFrame | None = None) -> None:
     """Put mart rows in place of their races' older ones, and refresh their seasons.
 
     Races that the mart holds from a newer delivery are left alone, so the order
     of loads does not matter. A race that comes in another season than before
-    leaves its old one. Only the incoming races' folders are read.
+    leaves its old one. With ``races`` (race_id), exactly these are replaced,
+    whatever the mart holds of them; those that have no rows any more are
+    emptied. Only these races' folders are read.
     """
     path = lake.mart_path("race_results")
     work_root(lake.spark)
     rows = rows.checkpoint(eager=True)  # written and then read again for the seasons
-    moved = []
+    left = []
     if lake.has(path):
-        incoming = rows.select(F.col("race_id").alias("__in_race")).distinct()
+        incoming = (rows if races is None else races).select(F.col("race_id").alias("__in_race")).distinct()
         held = (lake.mart("race_results").join(incoming, F.col("race_id") == F.col("__in_race"), "left_semi")
                 .groupBy("race_id", "race_year").agg(F.max("file_date").alias("__held")).checkpoint(eager=True))
-        newer = (rows["race_id"] == held["race_id"]) & (held["__held"] > rows["file_date"])
-        rows = rows.join(held, newer, "left_anti")
-        replaced = held.join(rows.select("race_id").distinct(), "race_id", "left_semi")
-        moved = replaced.join(rows.select("race_id", "race_year").distinct(), ["race_id", "race_year"], "left_anti").collect()
+        replaced = held
+        if races is None:
+            newer = (rows["race_id"] == held["race_id"]) & (held["__held"] > rows["file_date"])
+            rows = rows.join(held, newer, "left_anti")
+            replaced = held.join(rows.select("race_id").distinct(), "race_id", "left_semi")
+        left = replaced.join(rows.select("race_id", "race_year").distinct(), ["race_id", "race_year"], "left_anti").collect()
     writers.replace_partitions(rows, path, list(MART_PARTITIONS))
     writers.empty_partitions(lake.spark, path, lake.mart("race_results").schema,
-                             [{name: race[name] for name in MART_PARTITIONS} for race in moved])
-    refresh_affected_seasons(lake, rows, {race["race_year"] for race in moved})
+                             [{name: race[name] for name in MART_PARTITIONS} for race in left])
+    refresh_affected_seasons(lake, rows, {race["race_year"] for race in left})
     rebuild_calculated(lake)
 
 
@@ -260,7 +264,7 @@ def backfill_deliveries_job(spark: SparkSession, source_dir: str, dates=None) ->
         "laps", "file_date", "race_id")
 
 
-def _processed_through(spark: SparkSession, source_dir: str, upto: str | None = None) -> Lake:
+def processed_through(spark: SparkSession, source_dir: str, upto: str | None = None) -> Lake:
     """A lake after processing every delivery up to ``upto`` in date order.
 
     All deliveries but the last are backfilled in one job (the same state as
@@ -279,13 +283,13 @@ def _processed_through(spark: SparkSession, source_dir: str, upto: str | None =
 
 def process_delivery_job(spark: SparkSession, source_dir: str, upto: str | None = None) -> DataFrame:
     """Row counts of all twelve tables after processing every delivery up to ``upto``."""
-    return table_counts(_processed_through(spark, source_dir, upto))
+    return table_counts(processed_through(spark, source_dir, upto))
 
 
 def refresh_affected_seasons_job(spark: SparkSession, source_dir: str,
                                  upto: str | None = None) -> DataFrame:
     """Driver standings after the touched-season refresh of the last delivery."""
-    lake = _processed_through(spark, source_dir, upto)
+    lake = processed_through(spark, source_dir, upto)
     return lake.mart("driver_standings").select(
         "driver_name", "driver_nationality", "constructors_name", "total_points", "win_count",
         "rank", "race_year")

@@ -55,8 +55,9 @@ def _dimension_sides(races: DataFrame, circuits: DataFrame, drivers: DataFrame,
     return r, c, d, k
 
 
-def _mart_select(df: DataFrame, at) -> DataFrame:
+def _mart_select(df: DataFrame, at, carry=()) -> DataFrame:
     return df.select(
+        *carry,
         "grid", "fastest_lap_time", F.col("time").alias("race_time"), "laps", "points", "position",
         "file_date", "race_year", "race_name", "race_date", "circuit_location", "driver_name",
         "driver_number", "driver_nationality", "constructors_name",
@@ -64,8 +65,8 @@ def _mart_select(df: DataFrame, at) -> DataFrame:
 
 
 def mart_rows(results: DataFrame, source, upto: str | None = None, data_source: str = DEFAULT_SOURCE,
-              at=None) -> DataFrame:
-    """The mart rows of processed ``results``, whenever they are loaded.
+              at=None, carry=()) -> DataFrame:
+    """The mart rows of processed ``results``, whenever they are loaded, with more of their columns if asked.
 
     Each row is joined to the dimension versions current at its own delivery,
     so loading an old delivery again gives the rows it gave the first time.
@@ -83,7 +84,7 @@ def mart_rows(results: DataFrame, source, upto: str | None = None, data_source:
     joined = join_as_of(joined, circuits, "__circuit_id", "__c_id")
     joined = join_as_of(joined, drivers, "driver_id", "__d_id")
     joined = join_as_of(joined, constructors, "constructor_id", "__k_id")
-    return _mart_select(joined, at)
+    return _mart_select(joined, at, carry)
 
 
 def mart_runs(source, upto: str | None = None, data_source: str = DEFAULT_SOURCE, dates=None,
@@ -113,7 +114,7 @@ def race_results_replayed(source, upto: str | None = None, data_source: str = DE
 
 
 def race_results_current(results: DataFrame, races: DataFrame, circuits: DataFrame,
-                         drivers: DataFrame, constructors: DataFrame, at=None) -> DataFrame:
+                         drivers: DataFrame, constructors: DataFrame, at=None, carry=()) -> DataFrame:
     """The mart rebuilt from scratch: every current results row with current dimension rows."""
     r, c, d, k = _dimension_sides(races, circuits, drivers, constructors)
     joined = (results
@@ -121,7 +122,7 @@ def race_results_current(results: DataFrame, races: DataFrame, circuits: DataFra
               .join(c, F.col("__circuit_id") == F.col("__c_id"))
               .join(d, F.col("driver_id") == F.col("__d_id"))
               .join(k, F.col("constructor_id") == F.col("__k_id")))
-    return _mart_select(joined, at)
+    return _mart_select(joined, at, carry)
 
 
 def standings_of(mart: DataFrame, which: str = "driver") -> DataFrame:
