@@ -25,6 +25,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 DOCUMENTS_AT_ONCE = 200
 CACHED_WORDS = 150_000
+TASKS_PER_PART = 8
 UNKNOWN_COST = 20.0   # of each byte of a character without a piece
 
 # Where words are cut, besides before each space: so that "word" and "word." share one.
@@ -89,7 +90,8 @@ def cheapest_segments(words: DataFrame, pieces: Pieces, parts: int = 12) -> Data
     longest = max(map(len, pieces.texts), default=1)
     table = spark.createDataFrame(pa.table({"piece": pieces.texts, "id": pa.array(pieces.ids, pa.int32()), "cost": pieces.costs}))
     words = (words.where("word <> ''").select(F.xxhash64("word").alias("key"), F.replace("word", F.lit(" "), F.lit(SPACE)).alias("word"))
-             .repartition(parts, "key").dropDuplicates(["key", "word"]))
+             # A word has some twenty edges, so its task should get few words.
+             .repartition(TASKS_PER_PART * parts, "key").dropDuplicates(["key", "word"]))
     size = F.length("word")
     edges = (words.select("key", "word", size.alias("size"), F.explode(F.sequence(F.lit(0), size - 1)).alias("start"))
              .select("key", "word", "start", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.col("size") - F.col("start")))).alias("length"))
