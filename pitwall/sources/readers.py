@@ -46,11 +46,6 @@ def scan_json_inferred(spark: SparkSession, path: str, multiline: bool = False)
     return spark.read.option("multiLine", multiline).json(path)
 
 
-def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet file or folder; partition folders become columns."""
-    return spark.read.parquet(path)
-
-
 def scan_feed_files(spark: SparkSession, spec: FeedSpec, paths: list[str]) -> DataFrame:
     """Read feed files in the feed's own format and declared schema."""
     if spec.fmt == "csv":
