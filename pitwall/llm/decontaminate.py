@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -58,17 +59,24 @@ def _word_lists(texts: DataFrame, wanted=None) -> DataFrame:
     return texts.withColumn("slot", slot("id")).mapInArrow(split, "id long, words array<long>")
 
 
-def _runs(texts: DataFrame, bits=None) -> DataFrame:
-    """(gram, id, at) of each run of SEED_WORDS words, or of those in ``bits``."""
+def _runs(texts: DataFrame, bits=None, short: Iterable[int] = range(1, SEED_WORDS)) -> DataFrame:
+    """(gram, id, at) of each run of SEED_WORDS words, and of each text that is ``short``.
+
+    With ``bits``, of all runs of either length, but only those in ``bits``.
+    """
+    sizes = [*short, SEED_WORDS]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = words.byte_values(_DELIMITERS)
         for batch in batches:
-            for chunk in words.hash_words(batch["text"], values):
-                grams, at = words.shingle_hashes(chunk, SEED_WORDS)
+            for chunk, size in itertools.product(words.hash_words(batch["text"], values), sizes):
+                grams, at = words.shingle_hashes(chunk, size)
+                row = chunk.rows()[at]
                 if bits:
                     found = has_bit(bits.value, (grams & np.uint64(BITS - 1)).view(np.int64))
-                    grams, at = grams[found], at[found]
-                row = chunk.rows()[at]
+                else:
+                    found = (size == SEED_WORDS) | (np.diff(chunk.offsets)[row] == size)
+                grams, at, row = grams[found], at[found], row[found]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(grams.view(np.int64)), batch["id"].take(pa.array(row + chunk.first)), pa.array(at - chunk.offsets[row])],
                     names=["gram", "id", "at"])
@@ -86,9 +94,10 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, id_column: str
     not count.
 
     Runs of four words that few items share are the seeds. Each place where a
-    document has a seed of an item is aligned with the item. Items with fewer
-    than four words are not searched, null texts hold nothing, and rows without
-    an id are ignored. Repeated rows are reported once.
+    document has a seed of an item is aligned with the item. An item with fewer
+    than four words is a seed as a whole, so only exact copies of it are found.
+    Items without words and null texts hold nothing, and rows without an id are
+    ignored. Repeated rows are reported once.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
     items = benchmark.select(F.col(item_column).cast("long").alias("id"), F.col(item_text_column).alias("text")).where("id is not null")
@@ -103,8 +112,10 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, id_column: str
     lists = stored(_word_lists(items).dropDuplicates(["id"]).select(F.col("id").alias("item"), F.col("words").alias("item_words")), "items")
     begin = F.col("at") - F.col("item_at")
     length = F.size("item_words")
+    # Texts are searched for short items only of lengths that occur, at most three.
+    short = [row[0] for row in lists.where(length.between(1, SEED_WORDS - 1)).select(length).distinct().collect()]
     # Places of one copy begin within a few words of each other; one alignment covers them.
-    places = stored(_runs(texts, bits).join(seeds, "gram").join(lists.select("item", length.alias("length")), "item")
+    places = stored(_runs(texts, bits, short).join(seeds, "gram").join(lists.select("item", length.alias("length")), "item")
                     .groupBy("id", "item", F.floor(begin / F.col("length")).alias("part")).agg(F.min(begin).alias("begin")), "places")
     found = _word_lists(texts, wanted_bits(places.select("id").distinct(), "id"))
     start = F.greatest(F.col("begin") - F.floor(length / 4), F.lit(0))

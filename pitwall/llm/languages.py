@@ -17,8 +17,14 @@ EPOCHS = 3
 CACHED_WORDS = 300_000
 UNKNOWN = "und"
 
-_LETTERS = re.compile(r"[^\W\d_]+")
 _HEAD, _TAIL = 10, 4     # letters of a word's start and end that features look at
+# Longer runs of letters, as in scripts without spaces, are several words, so that features see every letter.
+_LETTERS = re.compile(rf"[^\W\d_]{{1,{_HEAD}}}")
+
+
+def split_words(text: str | None) -> list[str]:
+    """The words of a text in lower case; none if it has no letter but signs such as Ⅷ or ½."""
+    return _LETTERS.findall(text.lower()) if text and any(map(str.isalpha, text)) else []
 
 
 def word_features(found: list[str]) -> np.ndarray:
@@ -80,7 +86,7 @@ def fit_field(texts: list[tuple[str, str]], seed: int = 7) -> Field:
     index: dict[str, int] = {}
     runs, labels = [], []
     for text, language in texts:
-        found = [index.setdefault(word, len(index)) for word in _LETTERS.findall(text.lower())]
+        found = [index.setdefault(word, len(index)) for word in split_words(text)]
         for k in range(0, len(found) - span + 1 or len(found) > 0, span):
             run = found[k:k + span]
             runs.append(run + run[:1] * (span - len(run)))
@@ -120,7 +126,7 @@ class Labeller:
         self.field, self.index, self.scores = field, {}, np.zeros((0, len(field.languages)), np.float32)
 
     def _words(self, texts: list[str | None]) -> list[list[int]]:
-        split = [_LETTERS.findall((text or "").lower()) for text in texts]
+        split = [split_words(text) for text in texts]
         if len(self.index) > CACHED_WORDS:
             self.index, self.scores = {}, self.scores[:0]
         index = self.index
@@ -132,13 +138,14 @@ class Labeller:
             self.scores = np.concatenate([self.scores, *fresh])
         return [[index[word] for word in found] for found in split]
 
-    def label(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """The share of each language in each text, and how often the language changes."""
+    def label(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The share of each language in each text, how often it changes, and how sure the labels of its words are."""
         found = self._words(texts)
         lengths = np.array([len(x) for x in found])
         shares, changes = np.zeros((len(texts), len(self.field.languages))), np.zeros(len(texts), np.int64)
+        sure = np.zeros(len(texts))
         if not self.field.languages:
-            return shares, changes
+            return shares, changes, sure
         order = np.argsort(lengths, kind="stable")
         order = order[lengths[order] > 0]
         while len(order):
@@ -154,7 +161,8 @@ class Labeller:
             best = likely.argmax(axis=2)
             shares[rows] = likely.sum(axis=1) / n[:, None]
             changes[rows] = ((best[:, 1:] != best[:, :-1]) & real[:, 1:]).sum(axis=1)
-        return shares, changes
+            sure[rows] = likely.max(axis=2).sum(axis=1) / n
+        return shares, changes, sure
 
 
 def learn_languages(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang",
@@ -171,14 +179,16 @@ def learn_languages(labelled: DataFrame, id_column: str = "doc_id", text_column:
 
 
 def label_languages(docs: DataFrame, field: Field, text_column: str = "text") -> DataFrame:
-    """Add to every row ``lang_pred``, ``score`` and ``switches``.
+    """Add to every row ``lang_pred``, ``score``, ``switches`` and ``certainty``.
 
     ``lang_pred`` is the language with the largest share of the words, ``score``
     that share (0 to 1), ``switches`` how often neighbouring words change
-    language. A text that is null or has no letter is ``und`` with score 0.
+    language, ``certainty`` the mean probability of each word's likeliest
+    language, which is high in mixed texts too. A text that is null or has no letter is ``und`` with
+    score and certainty 0.
     Columns of ``docs`` with these names are replaced.
     """
-    docs = docs.drop("lang_pred", "score", "switches")
+    docs = docs.drop("lang_pred", "score", "switches", "certainty")
     shared = docs.sparkSession.sparkContext.broadcast(field._replace(weights=field.weights.astype(np.float32)))
     names = docs.columns
 
@@ -188,15 +198,15 @@ def label_languages(docs: DataFrame, field: Field, text_column: str = "text") ->
         for batch in batches:
             for first in range(0, len(batch), 2000):
                 part = batch.slice(first, 2000)
-                shares, changes = labeller.label(part[text_column].to_pylist())
+                shares, changes, sure = labeller.label(part[text_column].to_pylist())
                 score = shares.max(axis=1, initial=0)
                 best = np.where(score > 0, shares.argmax(axis=1) if shares.shape[1] else 0, len(languages) - 1)
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(languages[best], pa.string()), pa.array(score.clip(0, 1)), pa.array(changes)],
-                    names=[*names, "lang_pred", "score", "switches"])
+                    [*part.columns, pa.array(languages[best], pa.string()), pa.array(score.clip(0, 1)), pa.array(changes), pa.array(sure.clip(0, 1))],
+                    names=[*names, "lang_pred", "score", "switches", "certainty"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(label, f"{schema}, lang_pred string, score double, switches long")
+    return docs.mapInArrow(label, f"{schema}, lang_pred string, score double, switches long, certainty double")
 
 
 def held_out(id_column: str, folds: int = 3):

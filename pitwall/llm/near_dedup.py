@@ -175,7 +175,7 @@ def _links_between_groups(found: pa.Table) -> pa.Table:
         present[owner[begin:end], place[begin:end] - start] = 1
         common += present @ present.T
     component = found["component"].to_numpy()
-    similar = (100 + PERCENT) * common >= PERCENT * (counts[:, None] + counts[None])
+    similar = (100 + PERCENT) * common.astype(np.int64) >= PERCENT * (counts[:, None] + counts[None])
     a, b = np.nonzero(similar & (component[:, None] < component[None]))
     _, once = np.unique(np.stack([component[a], component[b]]), axis=1, return_index=True)
     return pa.table({"a": found["id"].take(pa.array(a[once])), "b": found["id"].take(pa.array(b[once]))})
@@ -209,6 +209,19 @@ def _similar_size(n: str, other: str):
     return (100 * F.least(n, other) >= PERCENT * F.greatest(n, other))
 
 
+def _one_text_an_id(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` with a number in place of each id that several rows have, and what each number stands for.
+
+    Returned are (id, text) and (id, real_id). Equal texts with one id share a
+    number. Numbers are hashes above 2**62, where no ids are expected.
+    """
+    repeated = stored(docs.where("id is not null").groupBy("id").count().where("count > 1").select("id", F.lit(True).alias("again")), "repeated")
+    number = F.xxhash64("id", "text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    marked = docs.join(repeated, "id", "left").select(F.when(F.col("again"), number).otherwise(F.col("id")).alias("id"), "text",
+                                                      "again", F.col("id").alias("real_id"))
+    return marked.select("id", "text"), stored(marked.where("again").select("id", "real_id").distinct(), "numbers")
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group documents whose word shingles overlap by 75 percent of their union.
 
@@ -227,6 +240,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     spark: SparkSession = docs.sparkSession
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    docs, numbers = _one_text_an_id(docs)
     signed = stored(_signatures(docs), "signatures")
     by_set = ["n", "first", "second"]
     classes = stored(signed.where("n > 0 and id is not null").groupBy(*by_set)
@@ -259,14 +273,19 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     likely = stored(_likely(apart, classes).select("a", "b"), "likely")
     more = stored(_confirmed(likely, _sets_of(docs, _ends(likely)))
                   .unionAll(_compared_in_blocks(mixed.where(F.col("members") > LARGE_BAND), docs)), "more")
-    groups = connected_components(links.unionAll(more))
+    # All texts of a repeated id are linked to that id.
+    same = (signed.where("n > 0").join(numbers, "id").select(*by_set, F.col("real_id").alias("b")).distinct()
+            .join(classes.select(*by_set, F.col("id").alias("a")), by_set).select("a", "b"))
+    groups = stored(connected_components(links.unionAll(more).unionAll(same)), "groups")
 
     named = classes.join(groups, F.col("id") == F.col("node"), "left").select(
         *by_set, F.coalesce("component", "id").alias("component"))
-    component = F.coalesce("component", "id")
-    return (signed.drop("sketch").join(named, by_set, "left")
-            .select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), component.alias("component_id"),
-                    F.coalesce(F.col("id") == component, F.lit(True)).alias("kept")))
+    real = numbers.join(groups, F.col("real_id") == F.col("node"), "left").select("id", "real_id", F.col("component").alias("shared"))
+    own_id = F.coalesce("real_id", "id")
+    component = F.when(own_id.isNotNull(), F.coalesce("shared", "component", own_id))
+    return (signed.drop("sketch").join(named, by_set, "left").join(real, "id", "left")
+            .select(own_id.alias(id_column), F.col("n").alias("n_shingles"), component.alias("component_id"),
+                    F.coalesce(own_id == component, F.lit(True)).alias("kept")))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,7 +68,7 @@ def test_marginals_equal_the_sum_over_all_labellings():
 def test_languages_switch_within_a_text():
     english, german = "the house and the garden with water ", "der garten und das haus mit wasser "
     labeller = Labeller(fit_field([(english * 30, "en"), (german * 30, "de")] * 5))
-    shares, changes = labeller.label([english * 3, german * 3 + english * 3, None, "12 !"])
+    shares, changes, sure = labeller.label([english * 3, german * 3 + english * 3, None, "12 !"])
     assert shares[0, 1] > 0.95 and abs(shares[1, 0] - 0.5) < 0.1 and changes[1] == 1
     assert not shares[2:].any()
     assert not Labeller(fit_field([])).label(["word"])[0].size

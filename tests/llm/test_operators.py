@@ -56,7 +56,7 @@ def test_contaminated_documents(spark):
     edited = [word if k % 9 else "edit" for k, word in enumerate(item)]
     texts = ["before it, " + " ".join(item).upper() + "!", " ".join(["far"] * 300 + edited), " ".join(item[:8]), None, "a b"]
     rows = {(r.doc_id, r.item_id): r.score for r in contaminated_documents(table(spark, texts), items).collect()}
-    assert rows.keys() == {(1, 1), (2, 1)} and rows[1, 1] == 1 and 0.7 < rows[2, 1] < 1
+    assert rows.keys() == {(1, 1), (2, 1), (5, 3)} and rows[1, 1] == 1 and 0.7 < rows[2, 1] < 1
 
 
 def test_licenses(spark):
