@@ -29,22 +29,39 @@ def call_levels(calls: DataFrame, needs: DataFrame) -> DataFrame:
     """How many calls must come before each call: (conv_id, call_id, level).
 
     ``needs`` has a row (conv_id, call_id, needed) for each call that uses the
-    result of another. Calls are taken off in rounds, each round those that
-    wait for no remaining call; there are as many rounds as the longest chain
-    has links. Calls in a circle, and those that wait for them, get no level.
+    result of another. The level is the length of the longest chain of needs;
+    calls in a circle, and those that wait for them, get none.
+
+    Chains are kept as a table of paths, (call, needed, steps): the call comes
+    at least so many steps after the needed one, or after the start where that
+    is null. In each round a path to a call with at most one open need goes on
+    to what that call needs, so chains halve, and a chain of a thousand links
+    takes about ten rounds. No conversation is gathered in one task.
     """
     key = ["conv_id", "call_id"]
-    waits = stored(needs.join(calls.select("conv_id", F.col("call_id").alias("needed")), ["conv_id", "needed"], "left_semi"), "waits")
-    levels, level = stored(calls.select(*key).join(waits, key, "left_anti").withColumn("level", F.lit(0)), "levels"), 0
-    done = levels
-    while not waits.isEmpty():
-        level += 1
-        left = stored(waits.join(done.select("conv_id", F.col("call_id").alias("needed")), ["conv_id", "needed"], "left_anti"), "waits")
-        done = stored(waits.select(*key).distinct().join(left, key, "left_anti").withColumn("level", F.lit(level)), "levels")
-        if done.isEmpty():
-            break
-        levels, waits = levels.unionAll(done), left
-    return levels
+    known = needs.join(calls.select("conv_id", F.col("call_id").alias("needed")), ["conv_id", "needed"], "left_semi")
+    paths = stored(calls.select(*key, F.lit(None).cast("string").alias("needed"), F.lit(0).cast("bigint").alias("steps"))
+                   .unionByName(known.select(*key, "needed", F.lit(1).cast("bigint").alias("steps"))), "paths")
+    # No chain without a circle has more links than one conversation has calls that wait.
+    longest = paths.where("needed is not null").groupBy("conv_id").agg(F.count_distinct("call_id").alias("n")).agg(F.max("n")).first()[0]
+    is_open = F.col("needed").isNotNull()
+    moved = longest is not None
+    while moved:
+        reached = paths.groupBy("conv_id", F.col("call_id").alias("needed")).agg(
+            F.count("needed").alias("open"), F.max(F.when(~is_open, F.col("steps"))).alias("base"),
+            F.max(F.when(is_open, F.struct(F.col("needed").alias("call"), "steps"))).alias("on"))
+        path = lambda needed, steps, moves: F.struct(needed.alias("needed"), steps.alias("steps"), F.lit(moves).alias("moved"))
+        steps, start = F.col("steps"), F.lit(None).cast("string")
+        from_start = path(start, steps + F.col("base"), True)
+        further = (F.when(F.col("open") == 0, F.array(from_start))
+                   .when((F.col("open") == 1) & (steps <= longest), F.array(from_start, path(F.col("on.call"), steps + F.col("on.steps"), True)))
+                   .otherwise(F.array(path(F.col("needed"), steps, False))))
+        gone_on = paths.where(is_open).join(reached, ["conv_id", "needed"]).select(*key, F.inline(further))
+        paths = stored(paths.where(~is_open).select(*key, "needed", "steps", F.lit(False).alias("moved")).unionByName(gone_on)
+                       .groupBy(*key, "needed").agg(F.max("steps").alias("steps"), F.max("moved").alias("moved")), "paths")
+        moved = not paths.where("moved").isEmpty()
+        paths = paths.drop("moved")
+    return paths.groupBy(*key).agg(F.count("needed").alias("open"), F.max("steps").cast("int").alias("level")).where("open = 0").drop("open")
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from collections import defaultdict
 from pitwall.llm.exact_dedup import exact_duplicates
 from pitwall.llm.licenses import PHRASES, scan_licenses
 from pitwall.llm.near_dedup import near_duplicates
+from pitwall.llm.tool_calls import call_levels
 
 
 def table(spark, rows):
@@ -75,3 +76,35 @@ def test_license_phrases_equal_a_plain_search(spark):
         wanted.add((k, len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({label for _, label in places}))))
     found = scan_licenses(table(spark, rows)).select("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels")
     assert {tuple(r) for r in found.collect()} == wanted
+
+
+def plain_levels(needs):
+    """Level of each call of {call: needed calls} by taking calls off one link at a time."""
+    levels = {}
+    while True:
+        ready = [call for call, needed in needs.items() if call not in levels and all(other in levels for other in needed)]
+        if not ready:
+            return levels
+        levels |= {call: max((levels[other] + 1 for other in needs[call]), default=0) for call in ready}
+
+
+def test_call_levels_equal_taking_off_one_link_at_a_time(spark):
+    # Calls and their needs are made up for the test.
+    random.seed(4)
+    chats = {0: {i: {i - 1} - {-1} for i in range(300)},                       # one long chain
+             1: {i: {i - 1, i - 2} & set(range(40)) for i in range(40)},       # every call has two needs
+             2: {0: {2}, 1: {0}, 2: {1}, 3: {2}, 4: set(), 5: {4, 3}, 6: {4}},  # a circle of three, and calls behind it
+             3: {0: {0}, 1: set(), 2: {1}},                                    # a call that needs itself
+             4: {0: {1, 2}, 1: {0, 2}, 2: {0, 1}, 3: set()}}                   # circles that share every call
+    for chat in range(5, 45):
+        size = random.randint(1, 12)
+        chats[chat] = {i: set(random.sample(range(size if chat % 4 == 0 else max(i, 1)), random.randint(0, min(i, 3)))) for i in range(size)}
+    calls = [(chat, str(call)) for chat, needs in chats.items() for call in needs]
+    needs = [(chat, str(call), str(other)) for chat, needs in chats.items() for call, needed in needs.items() for other in needed]
+    needs.append((1, "3", "a call that was never made"))
+    found = call_levels(spark.createDataFrame(calls, "conv_id bigint, call_id string"),
+                        spark.createDataFrame(needs, "conv_id bigint, call_id string, needed string"))
+    rows = found.collect()
+    assert len(rows) == len({row[:2] for row in rows})
+    assert {(r.conv_id, int(r.call_id)): r.level for r in rows} == {
+        (chat, call): level for chat, needs in chats.items() for call, level in plain_levels(needs).items()}
