@@ -42,7 +42,8 @@ class LayerDatabases:
             for table in tables:
                 schema = MART_SCHEMAS.get(table) or ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in processed_schema(self.spark, table))
                 by = partitions.get(table, ())
-                self.spark.sql(f"CREATE TABLE {made[layer]}.{table} ({schema}) USING parquet"
+                options = ", ".join(f"{name} '{value}'" for name, value in lake.read_options(table).items())
+                self.spark.sql(f"CREATE TABLE {made[layer]}.{table} ({schema}) USING parquet" + (f" OPTIONS ({options})" if options else "")
                                + (f" PARTITIONED BY ({', '.join(by)})" if by else ""))
                 if by:
                     partitions[table] = by

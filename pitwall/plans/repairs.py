@@ -92,9 +92,7 @@ def _take_back_processed(source: Without, lake: Lake, feed: str) -> None:
     touched = lake.processed(feed).where(F.col("file_date") == source.date).select("race_id").distinct().checkpoint(eager=True)
     rows = rest.join(touched, F.col(spec.race_key) == F.col("race_id"), "left_semi")
     rows = processed_rows(latest_partitions(rows, spec.race_key), spec, DEFAULT_SOURCE).checkpoint(eager=True)
-    gone = touched.join(rows.select("race_id").distinct(), "race_id", "left_anti").collect()
-    writers.replace_partitions(rows, path, spec.partition_by)
-    writers.empty_partitions(lake.spark, path, lake.processed(feed).schema, [row.asDict() for row in gone])
+    lake.replace_races(feed, rows, touched)
 
 
 def _race_summary(lake: Lake, side: str) -> DataFrame:

@@ -28,10 +28,10 @@ def _lake(spark: SparkSession, label: str) -> Lake:
 
 
 def race_results_mart_report(spark: SparkSession, source_dir: str, upto: str | None = None) -> DataFrame:
-    """The race results mart after every delivery, stored by race."""
+    """The race results mart after every delivery, stored by season and race."""
     lake = _lake(spark, "mart")
     mart = race_results_replayed(DeliveryLog(spark, source_dir), upto)
-    writers.replace_partitions(mart, lake.mart_path("race_results"), list(MART_PARTITIONS))
+    writers.overwrite(mart, lake.mart_path("race_results"), MART_PARTITIONS, ["race_id"])
     return lake.mart("race_results", mart.schema)
 
 

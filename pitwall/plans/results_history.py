@@ -74,7 +74,8 @@ def results_history_from_table_job(spark: SparkSession, source_dir: str, by_path
         table = spark.read.parquet(lake.processed_path("results"))
     else:
         name = f"{catalog.new_database(spark, 'processed')}.results"
-        catalog.external_table(spark, name, lake.processed_path("results"), schema=lake.processed("results").schema)
+        catalog.external_table(spark, name, lake.processed_path("results"), schema=lake.processed("results").schema,
+                               **lake.read_options("results"))
         table = spark.table(name)
     return results_history(log, table, fresh_dir(spark, "results-history"), days[0]).rows()
 

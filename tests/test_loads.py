@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 
 from conftest import spark_rows
 from pitwall.operators.state import bounded
-from pitwall.plans.lake import Lake, load_deliveries, processed_state
+from pitwall.plans.lake import RACE_FOLDERS, Lake, load_deliveries, processed_state
 from pitwall.plans.loads import FrameSource, backfill, process_delivery
 from pitwall.plans.marts import race_results_replayed
 from pitwall.session import fresh_dir
-from pitwall.sinks.writers import partition_column_last, replace_partitions
+from pitwall.sinks.writers import partition_column_last, replace_keys, replace_partitions
+from pitwall.sources import fs
 from pitwall.sources.feeds import FEEDS
-from pitwall.sources.readers import DeliveryLog
+from pitwall.sources.readers import DeliveryLog, conform
 
 NO_RUNTIME = lambda df: [c for c in df.columns if c not in ("ingestion_date", "created_date")]
 
@@ -152,3 +153,31 @@ def test_small_sides_are_measured_in_bytes(spark):
     assert bounded(wide, 20_000)[1]
     assert not bounded(wide, 10_000)[1]
     assert bounded(wide.where("false"), 0)[1]
+
+
+def _made_up_results(spark, races: int, first: int, day: str):
+    """Two results for each race; made up for the tests."""
+    rows = spark.range(2 * races).select((F.col("id") + 1).alias("resultId"), (F.floor(F.col("id") / 2) + first).alias("raceId"), F.lit(day).alias("file_date"))
+    return conform(rows, FEEDS["results"])
+
+
+def test_many_races_share_few_folders(spark):
+    lake = Lake(spark, fresh_dir(spark, "folders"))
+    source = FrameSource({"results": _made_up_results(spark, 300, 1, "2021-03-21").unionAll(_made_up_results(spark, 300, 1, "2021-03-28").where("resultId = 5"))})
+    load_deliveries(source, lake, "results", dates=["2021-03-21"])
+    assert 1 < len(fs.list_dirs(spark, lake.processed_path("results"))) <= RACE_FOLDERS
+    load_deliveries(source, lake, "results", dates=["2021-03-28"])
+    assert lake.processed("results").columns[-1] == "race_id"
+    found = {(r.race_id, r.result_id): r.file_date for r in lake.processed("results").collect()}
+    assert found == {((k + 1) // 2, k): "2021-03-28" if k == 5 else "2021-03-21" for k in range(1, 601) if k != 6}
+
+
+def test_replaced_keys_leave_folders_and_others_stay(spark):
+    path, schema = fresh_dir(spark, "keys"), "k INT, v STRING, f INT"
+    held = lambda: spark.read.schema(schema).parquet(path)
+    write = lambda rows, keys=None: replace_keys(spark.createDataFrame(rows, schema), held(), path, "k", "f", keys)
+    replace_partitions(spark.createDataFrame([(1, "a", 1), (1, "a", 1), (2, "b", 1), (3, "c", 2), (None, "d", None), (4, "e", 3)], schema), path, ["f"])
+    assert write([(1, "x", 2), (None, "y", 1)]) == {1, None}
+    assert sorted((r.v, r.k, r.f) for r in held().collect()) == [("b", 2, 1), ("c", 3, 2), ("e", 4, 3), ("x", 1, 2), ("y", None, 1)]
+    assert write([], spark.createDataFrame([(3,), (4,)], "k INT")) == {2, 3}
+    assert sorted((r.v, r.k, r.f) for r in held().collect()) == [("b", 2, 1), ("x", 1, 2), ("y", None, 1)]
