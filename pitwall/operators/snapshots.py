@@ -2,7 +2,7 @@
 
 Some tables (results with repeated rows) have no key a history could track rows
 by. A :class:`SnapshotTable` is split into parts by one column. A version writes
-only the parts that a change touches, as whole copies; the ``parts`` table says from
+only the rows of parts that a change touches, as whole copies; the ``parts`` table says from
 which version on each part has which copy, and reading a version opens those only.
 """
 
@@ -21,7 +21,7 @@ LOG_SCHEMA = "_version BIGINT, _changed_at TIMESTAMP, _operation STRING, rows BI
 
 
 class SnapshotTable:
-    """A table under ``root`` whose rows lie in one folder for each version and value of ``part``."""
+    """A table under ``root`` whose rows lie in one folder for each version, sorted by ``part``."""
 
     def __init__(self, spark: SparkSession, root: str, schema, part: str):
         self.spark = spark
@@ -71,7 +71,7 @@ class SnapshotTable:
 
     def _write(self, df: DataFrame, touched: DataFrame, version: int, operation: str, at) -> None:
         """Store new copies of the ``touched`` parts; one without rows in ``df`` is empty from now on."""
-        writers.append(df.withColumn("_version", F.lit(version).cast("bigint")), self.data_path, ["_version", self.part])
+        writers.append(df.withColumn("_version", F.lit(version).cast("bigint")), self.data_path, ["_version"], [self.part])
         counts = self._data().where(F.col("_version") == version).groupBy(F.col(self.part).alias("__part")).agg(F.count("*").alias("rows"))
         writers.append(touched.join(counts, F.col(self.part).eqNullSafe(F.col("__part")), "left").select(
             self.part, F.lit(version).cast("bigint").alias("_version"), F.coalesce("rows", F.lit(0)).alias("rows")), self.parts_path)

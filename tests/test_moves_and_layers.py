@@ -20,6 +20,7 @@ from pitwall.plans.results_history import (KEYS, RESULTS_HISTORY_SQL, SCHEMA, VA
                                            results_history_from_table_job)
 from pitwall.plans.schema_drift import schema_drift
 from pitwall.session import fresh_dir
+from pitwall.sources import fs
 from pitwall.sources.feeds import FEEDS
 from pitwall.sources.readers import DeliveryLog
 
@@ -122,6 +123,16 @@ def test_a_change_writes_only_the_parts_it_touches(spark):
     assert [row.rows for row in table.log().orderBy("_version").collect()] == [5, 5, 2, 2]
 
 
+def test_a_version_takes_one_folder_however_many_parts_it_has(spark):
+    at = datetime.datetime(2021, 1, 1)
+    table = SnapshotTable.create(spark.range(200).selectExpr("id AS race", "id % 20 AS position"), fresh_dir(spark, "many-parts"), at, "race")
+    table.delete(F.col("position") > 10, at)
+    assert fs.list_dirs(spark, table.data_path) == ["_version=0"]
+    table.update(F.col("position") == 1, {"position": F.lit(0)}, at)
+    assert fs.list_dirs(spark, table.data_path) == ["_version=0", "_version=2"]
+    assert table.read().count() == 110 and table.read(0).count() == 200
+
+
 @pytest.mark.parametrize("query,sql", [(season_reports.title_decided_query, season_reports.TITLE_DECIDED_SQL),
                                        (season_reports.champions_by_scale_query, season_reports.CHAMPIONS_BY_SCALE_SQL),
                                        (season_reports.race_feed_agreement_query, season_reports.RACE_FEED_AGREEMENT_SQL)])
