@@ -25,10 +25,11 @@ from pitwall.plans.loads import backfill, process_delivery
 from pitwall.plans.state_sql import PROCESSED_STATE_SQL, STANDINGS_SQL
 from pitwall.session import fresh_dir
 from pitwall.sinks import writers
+from pitwall.sources import fs
 from pitwall.sources.feeds import FEEDS
 from pitwall.sources.readers import DeliveryLog
 
-# The given delivery log as a stream source: the feed's table file(s) in one folder.
+# The given delivery log as a stream source: a table of each feed, one file or a folder of files.
 LOG_STREAM_PATTERN = "{root}/{feed}.parquet"
 # A landing folder per feed, possibly partitioned by file_date.
 LANDING_PATTERN = "{root}/{feed}"
@@ -45,7 +46,7 @@ def feed_stream(spark: SparkSession, root: str, feed: str, pattern: str,
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = source.path(feed)
     folder, name = path.rsplit("/", 1)
-    if "*" in name or name.endswith(".parquet"):
+    if "*" in name or name.endswith(".parquet") and not fs.is_dir(spark, path):
         # Files of several feeds share the folder: watch it, keep this feed's names.
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)

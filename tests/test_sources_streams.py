@@ -9,12 +9,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import spark_rows
+from conftest import assert_same_rows, duck, spark_rows
 from pitwall.operators.model import fit_logistic_by_count
 from pitwall.plans.lake import Lake, processed_state
 from pitwall.plans.loads import backfill
 from pitwall.session import fresh_dir, local_path
+from pitwall.sources.feeds import FEEDS
 from pitwall.sources.readers import DeliveryFolders, DeliveryLog
+from pitwall.streaming import deliveries
 from pitwall.streaming.deliveries import ingest_new_deliveries, stream_delivery_audit
 
 
@@ -139,6 +141,15 @@ def test_stream_audit_counts_late_drivers(spark, sf001):
     assert total == results.count()
 
 
+@pytest.mark.parametrize("job,sql", [(deliveries.ingest_new_deliveries_job, deliveries.INGEST_NEW_DELIVERIES_SQL),
+                                     (deliveries.stream_delivery_audit_job, deliveries.STREAM_DELIVERY_AUDIT_SQL),
+                                     (deliveries.stream_driver_standings_job, deliveries.STREAM_DRIVER_STANDINGS_SQL)])
+def test_streams_read_tables_of_several_files(spark, odd, tmp_path, job, sql):
+    for feed in FEEDS:
+        spark.read.parquet(f"{odd}/{feed}.parquet").repartition(2).write.parquet(f"{tmp_path}/{feed}.parquet")
+    assert_same_rows(job(spark, str(tmp_path)), duck(sql, odd))
+
+
 def test_logistic_fit_matches_newton_iterations(spark):
     # Made-up grid slots and finishes with a clear downward trend.
     rng = np.random.default_rng(7)
