@@ -55,8 +55,11 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Encode what is left: the ids of its pieces take the place of the text."""
-    return encode_texts(docs, default_pieces(), verify=False)
+    """Encode what is left: the ids of its pieces take the place of the text.
+
+    The ids are decoded again, and ``round_trip`` tells whether that gives the text.
+    """
+    return encode_texts(docs, default_pieces())
 
 
 STAGES = [

@@ -47,3 +47,10 @@ def test_encoded_documents_decode_to_their_texts(spark, monkeypatch):
     found = decode_texts(corpus_pipeline.encoded(spark, docs, ""), pieces)
     assert sorted((str(r.doc_id), r.decoded) for r in found.collect()) == sorted(
         (str(r.doc_id), r.text or "") for r in docs.withColumn("text", F.coalesce("text", F.lit(""))).collect())
+
+
+def test_encoding_tells_whether_each_text_comes_back(spark, monkeypatch):
+    pieces = Pieces([0, 1, 2], ["▁", "ab", "a"], [1.0, 1.0, 1.5], list(range(100, 356)))
+    monkeypatch.setattr(corpus_pipeline, "default_pieces", lambda: pieces)
+    docs = spark.createDataFrame([(1, "ab a"), (2, None), (3, "a▁b")], "doc_id bigint, text string")
+    assert {r.doc_id: r.round_trip for r in corpus_pipeline.encoded(spark, docs, "").collect()} == {1: True, 2: True, 3: False}
