@@ -6,6 +6,8 @@ of each race, and rewrite only the races that differ.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from pitwall.operators.state import latest_partitions, latest_rows
 from pitwall.plans.lake import DEFAULT_SOURCE, Lake, processed_rows
 from pitwall.plans.loads import processed_through, rebuild_calculated, replace_races
 from pitwall.plans.marts import MART_COLUMNS, mart_rows, race_results_current, race_results_replayed
-from pitwall.session import work_root
+from pitwall.session import run_together, work_root
 from pitwall.sinks import writers
 from pitwall.sources.feeds import DIMENSION, FEEDS
 from pitwall.sources.readers import DeliveryLog
@@ -112,9 +114,7 @@ def withdraw_delivery(source, lake: Lake, date: str) -> DataFrame:
     before = _race_summary(lake, "before")
     if source.has_delivery(date):
         rest = Without(source, date)
-        for feed in FEEDS:
-            if source.has_delivery(date, [feed]):
-                _take_back_processed(rest, lake, feed)
+        run_together(lake.spark, [partial(_take_back_processed, rest, lake, feed) for feed in FEEDS if source.has_delivery(date, [feed])])
         replace_differing_races(lake, race_results_replayed(rest))
         rebuild_calculated(lake)
     pairs = [f"{name}_{side}" for name in ("file_date", "results_rows", "mart_rows", "mart_points") for side in ("before", "after")]

@@ -15,7 +15,7 @@ same partitions, so the effect is exactly once.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pitwall.plans.lake import DEFAULT_SOURCE, Lake, load_deliveries
 from pitwall.plans.loads import backfill, process_delivery
 from pitwall.plans.state_sql import PROCESSED_STATE_SQL, STANDINGS_SQL
-from pitwall.session import fresh_dir
+from pitwall.session import fresh_dir, run_together
 from pitwall.sinks import writers
 from pitwall.sources import fs
 from pitwall.sources.feeds import FEEDS
@@ -84,10 +84,8 @@ def ingest_new_deliveries(spark: SparkSession, root: str, lake: Lake, checkpoint
         by_feed: dict[str, list[str]] = {}
         for feed, day in _arrived(batch):
             by_feed.setdefault(feed, []).append(day)
-        for feed in FEEDS:
-            if feed in by_feed:
-                load_deliveries(source, lake, feed, dates=sorted(by_feed[feed]),
-                                data_source=data_source)
+        run_together(spark, [partial(load_deliveries, source, lake, feed, dates=sorted(days), data_source=data_source)
+                             for feed, days in by_feed.items()])
 
     run_available(arrivals(spark, root, list(FEEDS), pattern, max_files_per_trigger), handle,
                   f"{checkpoint_root}/ingest")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+
 from pyspark.sql import functions as F
 
 from conftest import spark_rows
 from pitwall.operators.state import bounded
 from pitwall.plans.lake import RACE_FOLDERS, Lake, load_deliveries, processed_state
-from pitwall.plans.loads import FrameSource, backfill, process_delivery
+from pitwall.plans.loads import FrameSource, backfill, load_all_feeds, process_delivery
 from pitwall.plans.marts import race_results_replayed
 from pitwall.session import fresh_dir
 from pitwall.sinks.writers import partition_column_last, replace_keys, replace_partitions
@@ -181,3 +183,17 @@ def test_replaced_keys_leave_folders_and_others_stay(spark):
     assert sorted((r.v, r.k, r.f) for r in held().collect()) == [("b", 2, 1), ("c", 3, 2), ("e", 4, 3), ("x", 1, 2), ("y", None, 1)]
     assert write([], spark.createDataFrame([(3,), (4,)], "k INT")) == {2, 3}
     assert sorted((r.v, r.k, r.f) for r in held().collect()) == [("b", 2, 1), ("x", 1, 2), ("y", None, 1)]
+
+
+def test_feeds_load_side_by_side(spark):
+    all_begun = Barrier(len(FEEDS))
+
+    class Waiting(FrameSource):
+        """Gives out no feed before all of them are asked for."""
+
+        def feed(self, feed, upto=None, dates=None):
+            all_begun.wait(60)
+            return super().feed(feed, upto, dates)
+
+    source = Waiting({feed: spark.createDataFrame([], DeliveryLog(spark, "").schema(feed)) for feed in FEEDS})
+    assert list(load_all_feeds(source, Lake(spark, fresh_dir(spark, "side-by-side")))) == list(FEEDS)
