@@ -185,6 +185,22 @@ def test_replaced_keys_leave_folders_and_others_stay(spark):
     assert sorted((r.v, r.k, r.f) for r in held().collect()) == [("b", 2, 1), ("x", 1, 2), ("y", None, 1)]
 
 
+def test_new_keys_leave_the_files_of_others_alone(spark):
+    path, schema = fresh_dir(spark, "new-keys"), "k INT, v STRING, f INT"
+    files = lambda: {row[0] for row in spark.read.parquet(path).select("_metadata.file_path").distinct().collect()}
+    write = lambda rows: replace_keys(spark.createDataFrame(rows, schema), spark.read.schema(schema).parquet(path), path, "k", "f")
+    replace_partitions(spark.createDataFrame([(1, "a", 1), (2, "b", 2)], schema), path, ["f"])
+    first = files()
+    assert write([(3, "c", 1), (None, "d", None)]) == set()
+    assert first < files()
+    # A key that the table has is replaced, and only the folder that it was in is written again.
+    second = files()
+    assert write([(3, "x", 1), (4, "y", 2)]) == {1}
+    assert {file for file in second if "/f=1/" not in file} < files()
+    assert sorted((r.v, r.k, r.f) for r in spark.read.schema(schema).parquet(path).collect()) == [
+        ("a", 1, 1), ("b", 2, 2), ("d", None, None), ("x", 3, 1), ("y", 4, 2)]
+
+
 def test_feeds_load_side_by_side(spark):
     all_begun = Barrier(len(FEEDS))
 
