@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from threading import Barrier
 
 from pyspark.sql import functions as F
@@ -213,3 +214,20 @@ def test_feeds_load_side_by_side(spark):
 
     source = Waiting({feed: spark.createDataFrame([], DeliveryLog(spark, "").schema(feed)) for feed in FEEDS})
     assert list(load_all_feeds(source, Lake(spark, fresh_dir(spark, "side-by-side")))) == list(FEEDS)
+
+
+def test_marts_do_not_wait_for_the_lap_times(spark):
+    lake = Lake(spark, fresh_dir(spark, "marts-first"))
+
+    class LateLaps(FrameSource):
+        """Gives out the lap times only once the last of the marts is there."""
+
+        def feed(self, feed, upto=None, dates=None):
+            end = time.monotonic() + 60
+            while feed == "lap_times" and not lake.has(f"{lake.mart_path('calculated_race_results')}/_SUCCESS"):
+                assert time.monotonic() < end
+                time.sleep(0.1)
+            return super().feed(feed, upto, dates)
+
+    backfill(LateLaps({feed: spark.createDataFrame([], DeliveryLog(spark, "").schema(feed)) for feed in FEEDS}), lake)
+    assert lake.has(lake.processed_path("lap_times"))
