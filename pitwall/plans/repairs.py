@@ -6,16 +6,14 @@ of each race, and rewrite only the races that differ.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.operators.state import latest_partitions, latest_rows
+from pitwall.operators.state import bounded, latest_partitions, latest_rows
 from pitwall.plans.lake import DEFAULT_SOURCE, Lake, processed_rows
-from pitwall.plans.loads import processed_through, rebuild_calculated, replace_races
+from pitwall.plans.loads import each_feed, processed_through, rebuild_calculated, replace_races
 from pitwall.plans.marts import MART_COLUMNS, mart_rows, race_results_current, race_results_replayed
-from pitwall.session import run_together, work_root
+from pitwall.session import work_root
 from pitwall.sinks import writers
 from pitwall.sources.feeds import DIMENSION, FEEDS
 from pitwall.sources.readers import DeliveryLog
@@ -91,8 +89,8 @@ def _take_back_processed(source: Without, lake: Lake, feed: str) -> None:
             writers.empty_partitions(lake.spark, path, lake.processed(feed).schema, [row.asDict() for row in seasons])
         writers.overwrite(table, path, spec.partition_by)
         return
-    touched = lake.processed(feed).where(F.col("file_date") == source.date).select("race_id").distinct().checkpoint(eager=True)
-    rows = rest.join(touched, F.col(spec.race_key) == F.col("race_id"), "left_semi")
+    touched, few = bounded(lake.processed(feed).where(F.col("file_date") == source.date).select("race_id").distinct())
+    rows = rest.join(F.broadcast(touched) if few else touched, F.col(spec.race_key) == F.col("race_id"), "left_semi")
     rows = processed_rows(latest_partitions(rows, spec.race_key), spec, DEFAULT_SOURCE).checkpoint(eager=True)
     lake.replace_races(feed, rows, touched)
 
@@ -112,11 +110,18 @@ def withdraw_delivery(source, lake: Lake, date: str) -> DataFrame:
     """
     work_root(lake.spark)
     before = _race_summary(lake, "before")
+    rest = Without(source, date)
+
+    def take_back(feed: str) -> None:
+        if source.has_delivery(date, [feed]):
+            _take_back_processed(rest, lake, feed)
+
+    def build(taken_back: dict[str, None]) -> None:
+        if replace_differing_races(lake, race_results_replayed(rest)).isEmpty():
+            rebuild_calculated(lake)  # else done with the races
+
     if source.has_delivery(date):
-        rest = Without(source, date)
-        run_together(lake.spark, [partial(_take_back_processed, rest, lake, feed) for feed in FEEDS if source.has_delivery(date, [feed])])
-        replace_differing_races(lake, race_results_replayed(rest))
-        rebuild_calculated(lake)
+        each_feed(lake.spark, take_back, build)
     pairs = [f"{name}_{side}" for name in ("file_date", "results_rows", "mart_rows", "mart_points") for side in ("before", "after")]
     return (before.join(_race_summary(lake, "after"), "race_id", "left").select("race_id", *pairs)
             .fillna(0, [name for name in pairs if "_rows_" in name]))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from conftest import spark_rows
+from pitwall.plans import loads, repairs
 from pitwall.plans.lake import Lake
 from pitwall.plans.loads import FrameSource, backfill, full_refresh, processed_through
 from pitwall.plans.repairs import Without, _last_correction, repair_late_dimensions, withdraw_delivery
@@ -34,13 +35,17 @@ def test_late_dimensions(spark, odd):
     assert repair_late_dimensions(log, fresh).count() == 0
 
 
-def test_withdrawn_delivery(spark, odd):
+def test_withdrawn_delivery(spark, odd, monkeypatch):
     log = DeliveryLog(spark, odd)
     date = _last_correction(log)
     lake, without = processed_through(spark, odd), Lake(spark, fresh_dir(spark, "without"))
     before = _tables(lake)
     assert withdraw_delivery(log, lake, "2030-01-06").count() and _tables(lake) == before
+    rebuilt, rebuild = [], loads.rebuild_calculated
+    for module in (loads, repairs):
+        monkeypatch.setattr(module, "rebuild_calculated", lambda of: rebuilt.append(of) or rebuild(of))
     report = withdraw_delivery(log, lake, date)
+    assert rebuilt == [lake]
     assert report.where(F.col("file_date_before") == date).where(~F.col("file_date_after").eqNullSafe(F.col("file_date_before"))).count()
     frames = FrameSource({feed: Without(log, date).feed(feed) for feed in FEEDS})
     backfill(frames, without)
