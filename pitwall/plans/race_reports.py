race_lap_chart: remove repeated laps in the order the chart needs anyway

Symptom: the lap chart shuffled every lap three times: by driver and lap to remove copies, by driver for the elapsed time, and by lap for the places.
Evidence: over 13.4 million laps (0.08 GB), 489 MB were shuffled in 3 executors; the tasks that looked for copies held 151 MB at most.
Fix: copies are found next to each other while each driver's laps are in order, so one shuffle and sort serve both steps; place and gap share one window.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1137 -> 583 s, shuffle 6.41 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.41 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 742 -> 436 MB; at 6 GB of input CPU 4826 -> 3588 s, shuffle 39.89 -> 26.08 GB, spill 0.00 -> 0.00 GB, read 2.69 -> 2.48 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 805 -> 436 MB; with hot keys, at 1 GB of input CPU 884 -> 828 s, shuffle 6.41 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.41 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 742 -> 436 MB.

@@ -28,9 +28,24 @@ ROW_KEYS = {"results": ["race_id", "result_id"], "lap_times": [*DRIVER_IN_RACE,
             "pit_stops": [*DRIVER_IN_RACE, "stop"], "qualifying": ["race_id", "qualify_id"]}
 
 
-def _rows(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
-    """The state of a race feed, identical copies once."""
-    return processed_state(DeliveryLog(spark, source_dir), feed).dropDuplicates(ROW_KEYS[feed])
+def without_copies(rows: DataFrame, by: str) -> DataFrame:
+    """One row for each value of ``by`` in a driver's race, null being a value of its own.
+
+    Copies stand next to each other in that order. Windows that go through a driver's
+    race in the same order need no other shuffle or sort.
+    """
+    value = F.struct(by)
+    in_order = Window.partitionBy(*DRIVER_IN_RACE).orderBy(by)
+    return rows.withColumn("__copy", value.eqNullSafe(F.lag(value).over(in_order))).where("not __copy").drop("__copy")
+
+
+def _rows(spark: SparkSession, source_dir: str, feed: str, in_order: bool = False) -> DataFrame:
+    """The state of a race feed, identical copies once.
+
+    ``in_order`` is for laps and stops that are then gone through driver by driver (:func:`without_copies`).
+    """
+    rows = processed_state(DeliveryLog(spark, source_dir), feed)
+    return without_copies(rows, ROW_KEYS[feed][-1]) if in_order else rows.dropDuplicates(ROW_KEYS[feed])
 
 
 def lap_chart(laps: DataFrame) -> DataFrame:
@@ -40,18 +55,18 @@ def lap_chart(laps: DataFrame) -> DataFrame:
     from 1; lower numbers are left out.
     """
     so_far = Window.partitionBy(*DRIVER_IN_RACE).orderBy("lap").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    on_lap = Window.partitionBy("race_id", "lap")
+    # The fastest come first, so the minimum up to a row is that of its lap.
+    on_lap = Window.partitionBy("race_id", "lap").orderBy(F.col("elapsed_ms").asc_nulls_last())
     complete = F.count("milliseconds").over(so_far) == F.col("lap")
     timed = laps.where("lap >= 1").withColumn("elapsed_ms", F.when(complete, F.sum("milliseconds").over(so_far)))
-    place = F.rank().over(on_lap.orderBy(F.col("elapsed_ms").asc_nulls_last()))
     return timed.select(*DRIVER_IN_RACE, "lap", "elapsed_ms",
-                        F.when(F.col("elapsed_ms").isNotNull(), place).alias("place"),
+                        F.when(F.col("elapsed_ms").isNotNull(), F.rank().over(on_lap)).alias("place"),
                         (F.col("elapsed_ms") - F.min("elapsed_ms").over(on_lap)).alias("gap_ms"))
 
 
 def race_lap_chart_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """:func:`lap_chart` of every race."""
-    return lap_chart(_rows(spark, source_dir, "lap_times"))
+    return lap_chart(_rows(spark, source_dir, "lap_times", in_order=True))
 
 
 RACE_LAP_CHART_SQL = PROCESSED_STATE_SQL + """,

@@ -34,6 +34,19 @@ def test_lap_chart_by_hand(spark):
         (1, 3, 1, 95, 3, 5), (1, 3, 2, 175, 1, 0)]
 
 
+def test_lap_chart_moves_the_laps_twice(spark, sf001):
+    plan = reports.race_lap_chart_query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # by driver and by lap
+
+
+def test_copies_next_to_each_other(spark):
+    # Made-up laps: a repeated lap, a repeated lap without a number, and rows without driver or race.
+    laps = [(1, 1, 1), (1, 1, 1), (1, 1, None), (1, 1, None), (1, 2, 1), (1, None, 1), (1, None, 1), (None, 1, 1), (1, 1, 2)]
+    rows = spark.createDataFrame(laps, "race_id BIGINT, driver_id BIGINT, lap INT").repartition(4)
+    got = [tuple(row) for row in reports.without_copies(rows, "lap").collect()]
+    assert len(got) == len(set(laps)) and set(got) == set(laps)
+
+
 def test_stints_by_hand(spark):
     # Made-up race: driver 1 stops twice on lap 2, driver 2 never; race 2 has no stop rows.
     laps = spark.createDataFrame([(1, 1, n, 100 - n) for n in (1, 2, 3)] + [(1, 2, 1, 70), (2, 1, 1, 60)],
