@@ -8,7 +8,7 @@ from threading import Barrier
 from pyspark.sql import functions as F
 
 from conftest import spark_rows
-from pitwall.operators.state import bounded
+from pitwall.operators.state import bounded, latest_delivery_per
 from pitwall.plans.lake import RACE_FOLDERS, Lake, load_deliveries, processed_state
 from pitwall.plans.loads import FrameSource, backfill, load_all_feeds, process_delivery
 from pitwall.plans.marts import race_results_replayed
@@ -231,3 +231,12 @@ def test_marts_do_not_wait_for_the_lap_times(spark):
 
     backfill(LateLaps({feed: spark.createDataFrame([], DeliveryLog(spark, "").schema(feed)) for feed in FEEDS}), lake)
     assert lake.has(lake.processed_path("lap_times"))
+
+
+def test_latest_deliveries_are_found_without_sorting_all_rows(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "b"), (1, "b"), (2, None), (None, "a"), (None, None), (3, "a"), (3, None)],
+                                 "race_id BIGINT, file_date STRING")
+    latest = latest_delivery_per(rows, "race_id")
+    assert {tuple(row) for row in latest.collect()} == {(1, "b"), (2, None), (None, "a"), (3, "a")}
+    plan = latest._jdf.queryExecution().sparkPlan().toString()
+    assert "HashAggregate(keys=[__part" in plan.splitlines()[-3]  # right above the rows, before any sorted maximum
