@@ -13,7 +13,7 @@ from pitwall.plans.lake import RACE_FOLDERS, Lake, load_deliveries, processed_st
 from pitwall.plans.loads import FrameSource, backfill, load_all_feeds, process_delivery
 from pitwall.plans.marts import race_results_replayed
 from pitwall.session import fresh_dir
-from pitwall.sinks.writers import partition_column_last, replace_keys, replace_partitions
+from pitwall.sinks.writers import overwrite, partition_column_last, replace_keys, replace_partitions
 from pitwall.sources import fs
 from pitwall.sources.feeds import FEEDS
 from pitwall.sources.readers import DeliveryLog, conform
@@ -240,3 +240,13 @@ def test_latest_deliveries_are_found_without_sorting_all_rows(spark):
     assert {tuple(row) for row in latest.collect()} == {(1, "b"), (2, None), (None, "a"), (3, "a")}
     plan = latest._jdf.queryExecution().sparkPlan().toString()
     assert "HashAggregate(keys=[__part" in plan.splitlines()[-3]  # right above the rows, before any sorted maximum
+
+
+def test_constants_are_written_but_not_sorted(spark):
+    path = fresh_dir(spark, "constants")
+    rows = spark.createDataFrame([(2, "x"), (1, None), (1, "y")], "race_id BIGINT, v STRING").select(
+        F.lit("archive").alias("origin"), "v", "race_id", (F.col("race_id") % 2).alias("folder"))
+    overwrite(rows, path, ["folder"], ["race_id"], {"origin": F.lit("archive")})
+    stored = spark.read.parquet(path)
+    assert stored.columns == ["origin", "v", "race_id", "folder"]
+    assert spark_rows(stored) == spark_rows(rows)
